@@ -25,6 +25,28 @@ def number_runs(df: DataFrame, flag: str, key: str = "athlete_id", order: str =
     ).drop("_start")
 
 
+def runs_to_next_row(df: DataFrame, flag: str, key: str = "athlete_id", order: str = "date") -> DataFrame:
+    """Maximal runs of consecutive rows with a true ``flag``, as intervals.
+
+    One row per run: ``start_date`` is its first row's date; ``end_date`` is
+    the date of the first row after the run, or of the run's last row when the
+    key's rows end inside it; ``n_rows`` counts the run's rows. A NULL flag is
+    not true and ends a run.
+    """
+    w = Window.partitionBy(key).orderBy(order)
+    numbered = number_runs(df, flag, key, order).withColumn("_next", F.lead(order).over(w))
+    return (
+        numbered.where(F.coalesce(F.col(flag), F.lit(False)))
+        .groupBy(key, "run_id")
+        .agg(
+            F.min(order).alias("start_date"),
+            F.max(F.coalesce(F.col("_next"), F.col(order))).alias("end_date"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+        .drop("run_id")
+    )
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], key: str = "athlete_id", rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each ``key`` by ``order``, numbered 1..k in ``rank``.
 

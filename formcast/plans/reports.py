@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from formcast.config import COMPONENTS, DEFAULT_CONFIG, STATUSES, WELLNESS_ITEMS, ModelConfig
 from formcast.functions.numeric import nan_to_null, pearson_from_regr, snap_to_zero
 from formcast.functions.text import clamp_item, hours_text, snap_sleep
-from formcast.operators.runs import number_runs
+from formcast.operators.runs import runs_to_next_row
 from formcast.plans.load import load_series
 from formcast.plans.readiness import adjust_by_load, score_checkins, scored_with_load
 from formcast.sources.tables import (
@@ -237,18 +237,7 @@ def fatigue_episodes(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_
     rows = read_checkin_store(spark, root).select("athlete_id", "date")
     series = load_series(read_activities(spark, root), cfg)
     rows = _with_tsb(rows, series, cfg).withColumn("neg", F.col("tsb") < 0)
-    w = Window.partitionBy("athlete_id").orderBy("date")
-    rows = number_runs(rows, "neg").withColumn("_next", F.lead("date").over(w))
-    return (
-        rows.where("neg")
-        .groupBy("athlete_id", "run_id")
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max(F.coalesce(F.col("_next"), F.col("date"))).alias("end_date"),
-            F.count(F.lit(1)).alias("n_rows"),
-        )
-        .drop("run_id")
-    )
+    return runs_to_next_row(rows, "neg")
 
 
 def readiness_vs_tsb(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -434,16 +423,8 @@ def analysis_report(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_C
         .agg(F.map_from_entries(F.collect_list(F.struct("component", "r"))).alias("correlations"))
     )
     rows = _with_tsb(scored.select("athlete_id", "date"), series, cfg).withColumn("neg", F.col("tsb") < 0)
-    w = Window.partitionBy("athlete_id").orderBy("date")
-    rows = number_runs(rows, "neg").withColumn("_next", F.lead("date").over(w))
     periods = (
-        rows.where("neg")
-        .groupBy("athlete_id", "run_id")
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max(F.coalesce(F.col("_next"), F.col("date"))).alias("end_date"),
-            F.count(F.lit(1)).alias("n_rows"),
-        )
+        runs_to_next_row(rows, "neg")
         .groupBy("athlete_id")
         .agg(F.array_sort(F.collect_list(F.struct("start_date", "end_date", "n_rows"))).alias("fatigue_periods"))
     )
