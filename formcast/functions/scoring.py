@@ -1,4 +1,4 @@
-"""Scalar formulas of the readiness model as Spark column expressions."""
+"""Scalar formulas of the readiness model, as SQL text and as Columns."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formcast.config import DEFAULT_CONFIG, SLEEP_HOURS, WELLNESS_ITEMS, ModelConfig
-from formcast.functions.numeric import clip, weighted_mean
+from formcast.functions.numeric import clip_sql, lit_sql, weighted_mean_sql
 
 
-def cold_start_score(cfg: ModelConfig = DEFAULT_CONFIG, prefix: str = "") -> Column:
+def cold_start_score_sql(cfg: ModelConfig = DEFAULT_CONFIG, prefix: str = "") -> str:
     """Absolute 0-100 mapping of one check-in, used until a baseline exists.
 
     Each present answer maps to (item - 1) / 4 (not clipped, so an out-of-range
@@ -17,29 +17,26 @@ def cold_start_score(cfg: ModelConfig = DEFAULT_CONFIG, prefix: str = "") -> Col
     to 0..1. The result is 100 times their weighted mean, the weights
     renormalised over the parts present; NULL when nothing is answered.
     """
-    terms = []
-    for item in WELLNESS_ITEMS:
-        v = F.col(prefix + item).cast("double")
-        terms.append(((v - F.lit(1.0)) / F.lit(4.0), cfg.weights[item]))
-    h = F.col(prefix + SLEEP_HOURS)
-    span = cfg.sleep_hours_high - cfg.sleep_hours_low
-    terms.append((clip((h - F.lit(cfg.sleep_hours_low)) / F.lit(span), 0.0, 1.0), cfg.weights[SLEEP_HOURS]))
-    mean, _, _ = weighted_mean(terms)
-    return mean * F.lit(100.0)
-
-
-def status_of(score: Column, cfg: ModelConfig = DEFAULT_CONFIG) -> Column:
+    terms = [(f"(CAST(`{prefix}{item}` AS DOUBLE) - 1.0D) / 4.0D", cfg.weights[item]) for item in WELLNESS_ITEMS]
+    span = lit_sql(cfg.sleep_hours_high - cfg.sleep_hours_low)
+    sleep = clip_sql(f"(`{prefix}{SLEEP_HOURS}` - {lit_sql(cfg.sleep_hours_low)}) / {span}", 0.0, 1.0)
+    terms.append((sleep, cfg.weights[SLEEP_HOURS]))
+    mean, _ = weighted_mean_sql(terms)
+    return f"({mean}) * 100.0D"
+
+
+def status_sql(score: str, cfg: ModelConfig = DEFAULT_CONFIG) -> str:
     """Readiness status of a 0-100 score: NULL is unknown, then floors."""
     return (
-        F.when(score.isNull(), F.lit("unknown"))
-        .when(score >= F.lit(cfg.fresh_floor), F.lit("fresh"))
-        .when(score >= F.lit(cfg.normal_floor), F.lit("normal"))
-        .when(score >= F.lit(cfg.caution_floor), F.lit("caution"))
-        .otherwise(F.lit("fatigue"))
+        f"CASE WHEN ({score}) IS NULL THEN 'unknown' "
+        f"WHEN {score} >= {lit_sql(cfg.fresh_floor)} THEN 'fresh' "
+        f"WHEN {score} >= {lit_sql(cfg.normal_floor)} THEN 'normal' "
+        f"WHEN {score} >= {lit_sql(cfg.caution_floor)} THEN 'caution' "
+        "ELSE 'fatigue' END"
     )
 
 
-def load_adjustment(score: Column, acwr: Column, cfg: ModelConfig = DEFAULT_CONFIG) -> Column:
+def load_adjustment_sql(score: str, acwr: str, cfg: ModelConfig = DEFAULT_CONFIG) -> str:
     """Adjust a readiness score by the day's acute:chronic workload ratio.
 
     A ratio above the spike threshold costs ``spike_penalty`` points; one in the
@@ -48,14 +45,33 @@ def load_adjustment(score: Column, acwr: Column, cfg: ModelConfig = DEFAULT_CONF
     score stays NULL.
     """
     adjusted = (
-        F.when(acwr > F.lit(cfg.acwr_spike), score + F.lit(cfg.spike_penalty))
-        .when(
-            (acwr >= F.lit(cfg.sweet_low)) & (acwr <= F.lit(cfg.sweet_high)),
-            score + F.lit(cfg.sweet_bonus),
-        )
-        .otherwise(score)
+        f"CASE WHEN {acwr} > {lit_sql(cfg.acwr_spike)} THEN {score} + {lit_sql(cfg.spike_penalty)} "
+        f"WHEN {acwr} >= {lit_sql(cfg.sweet_low)} AND {acwr} <= {lit_sql(cfg.sweet_high)} "
+        f"THEN {score} + {lit_sql(cfg.sweet_bonus)} ELSE {score} END"
+    )
+    return clip_sql(adjusted, 0.0, 100.0)
+
+
+def cold_start_score(cfg: ModelConfig = DEFAULT_CONFIG, prefix: str = "") -> Column:
+    return F.expr(cold_start_score_sql(cfg, prefix))
+
+
+def status_of(score: Column | str, cfg: ModelConfig = DEFAULT_CONFIG) -> Column:
+    """Status of a score given as a column name or a Column."""
+    if isinstance(score, str):
+        return F.expr(status_sql(f"`{score}`", cfg))
+    return (
+        F.when(score.isNull(), F.lit("unknown"))
+        .when(score >= F.lit(cfg.fresh_floor), F.lit("fresh"))
+        .when(score >= F.lit(cfg.normal_floor), F.lit("normal"))
+        .when(score >= F.lit(cfg.caution_floor), F.lit("caution"))
+        .otherwise(F.lit("fatigue"))
     )
-    return clip(adjusted, 0.0, 100.0)
+
+
+def load_adjustment(score: str, acwr: str, cfg: ModelConfig = DEFAULT_CONFIG) -> Column:
+    """Column form of :func:`load_adjustment_sql` over two column names."""
+    return F.expr(load_adjustment_sql(f"`{score}`", f"`{acwr}`", cfg))
 
 
 def load_zone(acwr: Column, cfg: ModelConfig = DEFAULT_CONFIG) -> Column:

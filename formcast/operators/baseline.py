@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.config import COMPONENTS, DEFAULT_CONFIG, ModelConfig
-from formcast.functions.numeric import nan_to_null, weighted_mean
+from formcast.functions.numeric import nan_to_null_sql, weighted_mean_sql
 
 
 def add_baseline_zscores(
@@ -28,23 +28,26 @@ def add_baseline_zscores(
     All components share one window specification, so Spark computes them in
     a single pass over each athlete's sorted rows.
     """
-    w = Window.partitionBy(key).orderBy("date").rowsBetween(-cfg.baseline_rows, -1)
-    out = checkins
+    w = f"OVER (PARTITION BY `{key}` ORDER BY `date` ROWS BETWEEN {cfg.baseline_rows} PRECEDING AND 1 PRECEDING)"
+    zs = []
     for c in components:
         if c not in checkins.columns:
             continue
-        x = nan_to_null(F.col(c).cast("double"))
-        n = F.count(x).over(w)
-        z = (
-            F.when(n < F.lit(cfg.baseline_min_values), F.lit(None).cast("double"))
-            .when(F.max(x).over(w) == F.min(x).over(w), F.lit(0.0))
-            .otherwise((x - F.avg(x).over(w)) / F.stddev_samp(x).over(w))
+        x = nan_to_null_sql(f"CAST(`{c}` AS DOUBLE)")
+        zs.append(
+            f"CASE WHEN count({x}) {w} < {cfg.baseline_min_values} THEN CAST(NULL AS DOUBLE) "
+            f"WHEN max({x}) {w} = min({x}) {w} THEN 0.0D "
+            f"ELSE ({x} - avg({x}) {w}) / stddev_samp({x}) {w} END AS `z_{c}`"
         )
-        out = out.withColumn(f"z_{c}", z)
-    return out
+    return checkins.selectExpr("*", *zs)
+
+
+def composite_z_sql(cfg: ModelConfig = DEFAULT_CONFIG, components: Sequence[str] = COMPONENTS) -> tuple[str, str]:
+    """``(composite_z, n_z)`` as SQL text: weighted mean of the non-null z-scores and their count."""
+    return weighted_mean_sql([(f"`z_{c}`", cfg.weights[c]) for c in components])
 
 
 def composite_z(cfg: ModelConfig = DEFAULT_CONFIG, components: Sequence[str] = COMPONENTS):
-    """``(composite_z, n_z)``: weighted mean of the non-null z-scores and their count."""
-    mean, _, n = weighted_mean([(F.col(f"z_{c}"), cfg.weights[c]) for c in components])
-    return mean, n
+    """``(composite_z, n_z)`` as Columns."""
+    mean, n = composite_z_sql(cfg, components)
+    return F.expr(mean), F.expr(n)

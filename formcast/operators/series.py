@@ -24,35 +24,38 @@ def fill_calendar(daily: DataFrame, values: Mapping[str, float], key: str = KEY)
     value given for each column of ``values``. The gaps are found with ``lead``
     and expanded with ``sequence``, so no calendar table and no join are needed.
     """
-    w = Window.partitionBy(key).orderBy("date")
-    with_next = daily.withColumn("_last_day", F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.col("date")))
-    expanded = with_next.select(
-        key,
-        F.col("date").alias("_row_date"),
-        *[F.col(c) for c in values],
-        F.explode(F.sequence(F.col("date"), F.col("_last_day"))).alias("date"),
+    with_next = daily.selectExpr(
+        f"`{key}`",
+        "`date` AS _row_date",
+        *[f"`{c}`" for c in values],
+        f"coalesce(date_sub(lead(`date`) OVER (PARTITION BY `{key}` ORDER BY `date`), 1), `date`) AS _last_day",
+    )
+    expanded = with_next.selectExpr("*", "explode(sequence(_row_date, _last_day)) AS `date`")
+    return expanded.selectExpr(
+        f"`{key}`",
+        "`date`",
+        *[f"CASE WHEN `date` = _row_date THEN `{c}` ELSE {float(fill)!r}D END AS `{c}`" for c, fill in values.items()],
     )
-    filled = [
-        F.when(F.col("date") == F.col("_row_date"), F.col(c)).otherwise(F.lit(fill)).alias(c)
-        for c, fill in values.items()
-    ]
-    return expanded.select(key, "date", *filled)
 
 
 def add_day_index(series: DataFrame, key: str = KEY, name: str = "t") -> DataFrame:
     """Day number from 0 within each athlete's gap-free series."""
-    w = Window.partitionBy(key).orderBy("date")
-    return series.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+    return series.selectExpr("*", f"CAST(row_number() OVER (PARTITION BY `{key}` ORDER BY `date`) - 1 AS INT) AS `{name}`")
 
 
-def add_rolling_sum(series: DataFrame, value: str, days: int, name: str, key: str = KEY, t: str = "t") -> DataFrame:
-    """Sum of ``value`` over the ``days`` days ending each day; NULL until a full window exists.
+def rolling_sum_sql(value: str, days: int, key: str = KEY, t: str = "t") -> str:
+    """SQL text: sum of ``value`` over the ``days`` days ending each day, NULL until a full window.
 
     The series must be gap-free, so ``days`` rows are ``days`` calendar days. The
     window is ordered by date like the day index, so both share one sort.
     """
-    w = Window.partitionBy(key).orderBy("date").rowsBetween(-(days - 1), 0)
-    return series.withColumn(name, F.when(F.col(t) >= days - 1, F.sum(value).over(w)))
+    frame = f"OVER (PARTITION BY `{key}` ORDER BY `date` ROWS BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN `{t}` >= {days - 1} THEN sum(`{value}`) {frame} END"
+
+
+def add_rolling_sum(series: DataFrame, value: str, days: int, name: str, key: str = KEY, t: str = "t") -> DataFrame:
+    """Add ``name``: see :func:`rolling_sum_sql`."""
+    return series.selectExpr("*", f"{rolling_sum_sql(value, days, key, t)} AS `{name}`")
 
 
 def _block_days(taus: list[float]) -> dict[float, int]:
@@ -90,30 +93,22 @@ def add_ewma(series: DataFrame, value: str, outputs: Mapping[str, float], key: s
     for b in sorted(set(blocks.values())):
         blk, pos = f"_blk{b}", f"_pos{b}"
         names = [n for n, tau in outputs.items() if blocks[tau] == b]
-        out = out.withColumn(blk, F.floor(F.col(t) / F.lit(b)).cast("int")).withColumn(
-            pos, F.pmod(F.col(t), F.lit(b))
-        )
-        scaled = {}
+        scaled = []
         for name in names:
-            tau = outputs[name]
+            tau = float(outputs[name])
             alpha = 1.0 - math.exp(-1.0 / tau)
-            u = F.when(F.col(t) == 0, F.col(value)).otherwise(F.lit(alpha) * F.col(value))
-            scaled[f"_v_{name}"] = u * F.exp(F.col(pos) / F.lit(tau))
-        out = out.withColumns(scaled)
-        within = Window.partitionBy(key, blk).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-        previous = Window.partitionBy(key).orderBy(blk).rangeBetween(-1, -1)
-        sums = {}
-        for name in names:
-            sums[f"_run_{name}"] = F.sum(f"_v_{name}").over(within)
-            sums[f"_prev_{name}"] = F.coalesce(F.sum(f"_v_{name}").over(previous), F.lit(0.0))
-        out = out.withColumns(sums)
-        ys = {}
+            u = f"CASE WHEN `{t}` = 0 THEN `{value}` ELSE {alpha!r}D * `{value}` END"
+            scaled.append(f"({u}) * exp(CAST(pmod(`{t}`, {b}) AS DOUBLE) / {tau!r}D) AS `_v_{name}`")
+        out = out.selectExpr("*", f"CAST(floor(`{t}` / {b}) AS INT) AS `{blk}`", f"pmod(`{t}`, {b}) AS `{pos}`", *scaled)
+        within = f"OVER (PARTITION BY `{key}`, `{blk}` ORDER BY `date` ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        previous = f"OVER (PARTITION BY `{key}` ORDER BY `{blk}` RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+        ys = []
         for name in names:
-            tau = outputs[name]
-            ys[name] = F.exp(-F.col(pos) / F.lit(tau)) * (
-                F.col(f"_run_{name}") + F.lit(math.exp(-b / tau)) * F.col(f"_prev_{name}")
+            tau = float(outputs[name])
+            decay = math.exp(-b / tau)
+            ys.append(
+                f"exp(-CAST(`{pos}` AS DOUBLE) / {tau!r}D) * (sum(`_v_{name}`) {within} "
+                f"+ {decay!r}D * coalesce(sum(`_v_{name}`) {previous}, 0.0D)) AS `{name}`"
             )
-        out = out.withColumns(ys).drop(
-            blk, pos, *[f"{p}{n}" for n in names for p in ("_v_", "_run_", "_prev_")]
-        )
+        out = out.selectExpr("*", *ys).drop(blk, pos, *[f"_v_{n}" for n in names])
     return out

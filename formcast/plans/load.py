@@ -22,7 +22,7 @@ from formcast.functions.scoring import load_zone
 from formcast.functions.text import duration_text
 from formcast.operators.activities import current_versions, daily_effort, load_activities
 from formcast.operators.runs import number_runs, top_k
-from formcast.operators.series import add_day_index, add_ewma, add_rolling_sum, fill_calendar
+from formcast.operators.series import add_day_index, add_ewma, fill_calendar, rolling_sum_sql
 from formcast.sources.tables import read_activities
 
 SERIES_COLUMNS = ["athlete_id", "date", "load", "atl", "ctl", "tsb", "acwr"]
@@ -47,14 +47,15 @@ def series_from_daily(daily: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Da
     values such as 0.8 come out exactly.
     """
     s = add_day_index(daily)
-    s = add_rolling_sum(s, "load", cfg.acute_days, "acute_load")
-    s = add_rolling_sum(s, "load", cfg.chronic_days, "_chronic_sum")
-    s = s.withColumn("chronic_load", F.col("_chronic_sum") / F.lit(cfg.chronic_days / cfg.acute_days))
-    s = s.withColumn("acwr", F.try_divide(F.col("acute_load"), F.col("chronic_load")))
+    weeks = float(cfg.chronic_days / cfg.acute_days)
+    s = s.selectExpr(
+        "*",
+        f"{rolling_sum_sql('load', cfg.acute_days)} AS acute_load",
+        f"({rolling_sum_sql('load', cfg.chronic_days)}) / {weeks!r}D AS chronic_load",
+    ).selectExpr("*", "try_divide(acute_load, chronic_load) AS acwr")
     s = add_ewma(s, "load", {"atl": cfg.atl_tau, "ctl": cfg.ctl_tau})
-    s = s.withColumn("tsb", F.col("ctl") - F.col("atl"))
-    return s.select(
-        "athlete_id", "date", "load", "atl", "ctl", "tsb", "acute_load", "chronic_load", "acwr"
+    return s.selectExpr(
+        "athlete_id", "date", "load", "atl", "ctl", "ctl - atl AS tsb", "acute_load", "chronic_load", "acwr"
     )
 
 
@@ -110,16 +111,14 @@ def atl_ctl(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -
 def acwr(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Acute:chronic workload ratio per athlete-day."""
     s = add_day_index(daily_load_series(read_activities(spark, root)))
-    s = add_rolling_sum(s, "load", cfg.acute_days, "acute_load")
-    s = add_rolling_sum(s, "load", cfg.chronic_days, "_chronic_sum")
-    s = s.withColumn("chronic_load", F.col("_chronic_sum") / F.lit(cfg.chronic_days / cfg.acute_days))
-    return s.select(
+    weeks = float(cfg.chronic_days / cfg.acute_days)
+    s = s.selectExpr(
         "athlete_id",
         "date",
-        "acute_load",
-        "chronic_load",
-        F.try_divide(F.col("acute_load"), F.col("chronic_load")).alias("acwr"),
+        f"{rolling_sum_sql('load', cfg.acute_days)} AS acute_load",
+        f"({rolling_sum_sql('load', cfg.chronic_days)}) / {weeks!r}D AS chronic_load",
     )
+    return s.selectExpr("*", "try_divide(acute_load, chronic_load) AS acwr")
 
 
 def tsb_zones(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:

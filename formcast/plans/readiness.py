@@ -7,8 +7,8 @@ a tenth. With training load, each score is then adjusted by that day's
 acute:chronic workload ratio and its status restated.
 
 Plan shape: one shuffle of the check-ins on ``athlete_id``, one sorted window
-pass per athlete, and a keyed join with the load series on
-``(athlete_id, date)``.
+pass per athlete, and a same-day lookup into the load series that reuses the
+athlete partitioning of both sides instead of shuffling them again.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.config import COMPONENTS, DEFAULT_CONFIG, ModelConfig
-from formcast.functions.numeric import clip, nan_to_null, round_tenth
-from formcast.functions.scoring import cold_start_score, load_adjustment, status_of
-from formcast.operators.baseline import add_baseline_zscores, composite_z
+from formcast.functions.numeric import clip_sql, lit_sql, nan_to_null, round_tenth_sql
+from formcast.functions.scoring import cold_start_score, cold_start_score_sql, load_adjustment_sql, status_sql
+from formcast.operators.baseline import add_baseline_zscores, composite_z, composite_z_sql
+from formcast.operators.lookup import same_day_lookup
 from formcast.plans.load import load_series
 from formcast.schemas import STORE_COLUMNS
 from formcast.sources.tables import read_activities, read_checkin_store
@@ -40,25 +41,27 @@ def score_checkins(checkins: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Da
 
     Adds the ``z_*`` columns, ``readiness`` (0-100, one decimal), ``status``
     (from the clipped score before rounding), ``baseline_building`` (cold-start
-    mode), and the helper columns ``n_z``, ``composite_z`` and
-    ``cold_start_score``.
+    mode), and the helper columns ``n_z``, ``composite_z``,
+    ``cold_start_score`` and ``raw_score`` (before clipping and rounding).
     """
     rows = checkins.withColumn("sleep_hours", nan_to_null("sleep_hours"))
     z = add_baseline_zscores(rows, cfg)
-    mean_z, n_z = composite_z(cfg)
-    z = z.withColumns({"composite_z": mean_z, "n_z": n_z.cast("int"), "cold_start_score": cold_start_score(cfg)})
-    relative = F.col("n_z") >= F.lit(cfg.min_z_scores)
-    raw = F.when(relative, F.lit(cfg.index_centre) + F.lit(cfg.index_scale) * F.col("composite_z")).otherwise(
-        F.col("cold_start_score")
+    mean_z, n_z = composite_z_sql(cfg)
+    parts = z.selectExpr(
+        "*",
+        f"{mean_z} AS composite_z",
+        f"CAST({n_z} AS INT) AS n_z",
+        f"{cold_start_score_sql(cfg)} AS cold_start_score",
+    )
+    relative = f"n_z >= {cfg.min_z_scores}"
+    raw = f"CASE WHEN {relative} THEN {lit_sql(cfg.index_centre)} + {lit_sql(cfg.index_scale)} * composite_z ELSE cold_start_score END"
+    with_raw = parts.selectExpr("*", f"{raw} AS raw_score", f"NOT ({relative}) AS baseline_building")
+    clipped = with_raw.selectExpr("*", f"{clip_sql('raw_score', 0.0, 100.0)} AS _clipped")
+    return clipped.selectExpr(
+        *[f"`{c}`" for c in clipped.columns if c != "_clipped"],
+        f"{round_tenth_sql('_clipped')} AS readiness",
+        f"{status_sql('_clipped', cfg)} AS status",
     )
-    scored = z.withColumn("_clipped", clip(raw, 0.0, 100.0))
-    return scored.withColumns(
-        {
-            "readiness": round_tenth(F.col("_clipped")),
-            "status": status_of(F.col("_clipped"), cfg),
-            "baseline_building": ~relative,
-        }
-    ).drop("_clipped")
 
 
 def adjust_by_load(scored: DataFrame, series: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -69,15 +72,15 @@ def adjust_by_load(scored: DataFrame, series: DataFrame, cfg: ModelConfig = DEFA
     ``status`` is restated from it. Days outside an athlete's load calendar get
     no ratio and no adjustment: this is an exact-day lookup, not an as-of join.
     """
-    ratio = series.select("athlete_id", "date", "acwr")
-    joined = scored.join(ratio, ["athlete_id", "date"], "left")
-    adjusted = round_tenth(load_adjustment(F.col("readiness"), F.col("acwr"), cfg))
-    return joined.withColumns(
-        {
-            "readiness_base": F.col("readiness"),
-            "base_status": F.col("status"),
-        }
-    ).withColumns({"readiness": adjusted}).withColumn("status", status_of(F.col("readiness"), cfg))
+    joined = same_day_lookup(scored, series, ["acwr"])
+    others = [c for c in joined.columns if c not in ("readiness", "status")]
+    adjusted = joined.select(
+        *others,
+        F.col("readiness").alias("readiness_base"),
+        F.col("status").alias("base_status"),
+        F.expr(round_tenth_sql(load_adjustment_sql("readiness", "acwr", cfg))).alias("readiness"),
+    )
+    return adjusted.selectExpr("*", f"{status_sql('readiness', cfg)} AS status")
 
 
 def scored_with_load(store: DataFrame, activities: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -137,5 +140,5 @@ def composite(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG)
 def acwr_lookup(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every stored check-in with its athlete's workload ratio on that exact day."""
     store = read_checkin_store(spark, root).select("athlete_id", "date")
-    series = load_series(read_activities(spark, root), cfg).select("athlete_id", "date", "acwr")
-    return store.join(series, ["athlete_id", "date"], "left")
+    series = load_series(read_activities(spark, root), cfg)
+    return same_day_lookup(store, series, ["acwr"])

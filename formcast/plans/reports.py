@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from formcast.config import COMPONENTS, DEFAULT_CONFIG, STATUSES, WELLNESS_ITEMS, ModelConfig
 from formcast.functions.numeric import nan_to_null, pearson_from_regr, snap_to_zero
 from formcast.functions.text import clamp_item, hours_text, snap_sleep
+from formcast.operators.lookup import same_day_lookup
 from formcast.operators.runs import runs_to_next_row
 from formcast.plans.load import load_series
 from formcast.plans.readiness import adjust_by_load, score_checkins, scored_with_load
@@ -37,7 +38,7 @@ def _scored(spark: SparkSession, root: str, cfg: ModelConfig) -> DataFrame:
 def _with_tsb(scored: DataFrame, series: DataFrame, cfg: ModelConfig) -> DataFrame:
     """Add the same-day freshness (NULL outside the load calendar), snapped near zero."""
     tsb = series.select("athlete_id", "date", snap_to_zero(F.col("tsb"), cfg.tsb_zero_tolerance).alias("tsb"))
-    return scored.join(tsb, ["athlete_id", "date"], "left")
+    return same_day_lookup(scored, tsb, ["tsb"])
 
 
 # --------------------------------------------------------------------------- per athlete
@@ -87,7 +88,7 @@ def readiness_load_correlation(spark: SparkSession, root: str, cfg: ModelConfig
     series = load_series(read_activities(spark, root), cfg)
     scored = adjust_by_load(score_checkins(store, cfg), series, cfg)
     tsb = series.select("athlete_id", "date", F.col("tsb").alias("_tsb"))
-    rows = scored.join(tsb, ["athlete_id", "date"], "left").select(
+    rows = same_day_lookup(scored, tsb, ["_tsb"]).select(
         "athlete_id",
         "readiness_base",
         F.explode(
@@ -221,7 +222,9 @@ def load_adjustment_effect(spark: SparkSession, root: str, cfg: ModelConfig = DE
 
 def fatigue_attribution(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Low-readiness check-ins, split into load-explained and unexplained ones."""
-    s = _scored(spark, root, cfg).where(F.col("base_status").isin("caution", "fatigue"))
+    # A caution or fatigue status is exactly a raw score below the normal floor;
+    # filtering on the raw score keeps the pushed-down predicate small.
+    s = _scored(spark, root, cfg).where(F.col("raw_score") < F.lit(cfg.normal_floor))
     kind = F.when(F.coalesce(F.col("acwr") > F.lit(cfg.acwr_spike), F.lit(False)), F.lit("load")).otherwise(
         F.lit("unexplained")
     )
