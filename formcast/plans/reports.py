@@ -396,14 +396,25 @@ def daily_card(
 def analysis_report(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Batch analysis per athlete: score range, status counts, correlations and fatigue periods.
 
-    One row per athlete with stored check-ins. Status counts and component
-    correlations are maps; fatigue periods (runs of check-ins with negative
-    freshness) are an array of ``(start_date, end_date, n_rows)``, whose length
-    is bounded by the athlete's own history.
+    One row per athlete with stored check-ins. The range, the status counts (a
+    map) and the Pearson correlation of every raw answer with the final score
+    (a map) come out of a single aggregation per athlete; fatigue periods (runs
+    of check-ins with negative freshness) are an array of
+    ``(start_date, end_date, n_rows)``, bounded by the athlete's own history.
+    Both branches group on ``athlete_id``, the partitioning the scoring already
+    has, so joining them adds no shuffle.
     """
     store = read_checkin_store(spark, root)
     series = load_series(read_activities(spark, root), cfg)
     scored = adjust_by_load(score_checkins(store, cfg), series, cfg)
+    status_counts = F.map_from_arrays(
+        F.array(*[F.lit(st) for st in STATUSES]),
+        F.array(*[F.count(F.when(F.col("status") == st, F.lit(1))) for st in STATUSES]),
+    )
+    correlations = F.map_from_arrays(
+        F.array(*[F.lit(c) for c in COMPONENTS]),
+        F.array(*[pearson_from_regr(nan_to_null(F.col(c).cast("double")), F.col("readiness")) for c in COMPONENTS]),
+    )
     summary = scored.groupBy("athlete_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -411,19 +422,11 @@ def analysis_report(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_C
         F.min("readiness").alias("min_readiness"),
         F.avg("readiness").alias("mean_readiness"),
         F.max("readiness").alias("max_readiness"),
+        status_counts.alias("status_counts"),
+        correlations.alias("correlations"),
     )
-    statuses = (
-        scored.groupBy("athlete_id", "status")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("athlete_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("status", "n"))).alias("status_counts"))
-    )
-    long = _long_components(scored.select("athlete_id", "readiness", *COMPONENTS))
-    corr = (
-        long.groupBy("athlete_id", "component")
-        .agg(pearson_from_regr(F.col("value"), F.col("readiness")).alias("r"))
-        .groupBy("athlete_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("component", "r"))).alias("correlations"))
+    summary = summary.withColumn(
+        "status_counts", F.map_filter("status_counts", lambda k, v: v > 0)
     )
     rows = _with_tsb(scored.select("athlete_id", "date"), series, cfg).withColumn("neg", F.col("tsb") < 0)
     periods = (
@@ -431,9 +434,7 @@ def analysis_report(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_C
         .groupBy("athlete_id")
         .agg(F.array_sort(F.collect_list(F.struct("start_date", "end_date", "n_rows"))).alias("fatigue_periods"))
     )
-    return (
-        summary.join(statuses, "athlete_id", "left")
-        .join(corr, "athlete_id", "left")
-        .join(periods, "athlete_id", "left")
-        .withColumn("fatigue_periods", F.coalesce(F.col("fatigue_periods"), F.array().cast(periods.schema["fatigue_periods"].dataType)))
+    empty = F.array().cast(periods.schema["fatigue_periods"].dataType)
+    return summary.join(periods, "athlete_id", "left").withColumn(
+        "fatigue_periods", F.coalesce(F.col("fatigue_periods"), empty)
     )
