@@ -13,11 +13,13 @@ athlete partitioning of both sides instead of shuffling them again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.config import COMPONENTS, DEFAULT_CONFIG, ModelConfig
-from formcast.functions.numeric import clip_sql, lit_sql, nan_to_null, round_tenth_sql
+from formcast.functions.numeric import clip_sql, lit_sql, nan_to_null, round_tenth, round_tenth_sql
 from formcast.functions.scoring import cold_start_score, cold_start_score_sql, load_adjustment_sql, status_sql
 from formcast.operators.baseline import add_baseline_zscores, composite_z, composite_z_sql
 from formcast.operators.lookup import same_day_lookup
@@ -64,13 +66,23 @@ def score_checkins(checkins: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Da
     )
 
 
-def adjust_by_load(scored: DataFrame, series: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def adjust_by_load(
+    scored: DataFrame,
+    series: DataFrame,
+    cfg: ModelConfig = DEFAULT_CONFIG,
+    adjustment: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """Attach the same-day ACWR and adjust each score by it.
 
     ``readiness_base`` keeps the unadjusted (rounded) score and ``base_status``
     its status; ``readiness`` becomes the adjusted score rounded to a tenth and
     ``status`` is restated from it. Days outside an athlete's load calendar get
     no ratio and no adjustment: this is an exact-day lookup, not an as-of join.
+
+    ``adjustment(score, acwr)`` may replace the built-in rule (see
+    :func:`~formcast.functions.scoring.load_adjustment_sql`); it receives the
+    rounded score and the day's ratio as Columns and returns the adjusted score,
+    which is then rounded to a tenth.
     """
     joined = same_day_lookup(scored, series, ["acwr"])
     others = [c for c in joined.columns if c not in ("readiness", "status")]
@@ -78,14 +90,23 @@ def adjust_by_load(scored: DataFrame, series: DataFrame, cfg: ModelConfig = DEFA
         *others,
         F.col("readiness").alias("readiness_base"),
         F.col("status").alias("base_status"),
-        F.expr(round_tenth_sql(load_adjustment_sql("readiness", "acwr", cfg))).alias("readiness"),
+        (
+            round_tenth(adjustment(F.col("readiness"), F.col("acwr")))
+            if adjustment is not None
+            else F.expr(round_tenth_sql(load_adjustment_sql("readiness", "acwr", cfg)))
+        ).alias("readiness"),
     )
     return adjusted.selectExpr("*", f"{status_sql('readiness', cfg)} AS status")
 
 
-def scored_with_load(store: DataFrame, activities: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def scored_with_load(
+    store: DataFrame,
+    activities: DataFrame,
+    cfg: ModelConfig = DEFAULT_CONFIG,
+    adjustment: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """Stored check-ins scored and adjusted by load (all helper columns kept)."""
-    return adjust_by_load(score_checkins(store, cfg), load_series(activities, cfg), cfg)
+    return adjust_by_load(score_checkins(store, cfg), load_series(activities, cfg), cfg, adjustment)
 
 
 def _scored_with_load(spark: SparkSession, root: str, cfg: ModelConfig) -> DataFrame:

@@ -1,6 +1,7 @@
 """Readers, the CSV export parser and the snapshot store."""
 
 from formcast.sources.csv_exports import parse_exports
+from formcast.sources.csv_files import read_activity_csv
 from formcast.sources.snapshots import SnapshotTable
 from formcast.sources.tables import (
     read_activities,
@@ -17,6 +18,7 @@ from formcast.sources.tables import (
 __all__ = [
     "SnapshotTable",
     "parse_exports",
+    "read_activity_csv",
     "read_activities",
     "read_activity_exports",
     "read_athletes",

@@ -49,3 +49,26 @@ def test_parse_by_header_name(spark):
         (2, 5): "bad_date",
         (3, 2): "missing_column",
     }
+
+
+def test_csv_files_bind_columns_by_header_name(spark, scratch_dir):
+    from formcast.sources.csv_files import read_activity_csv
+
+    # Made-up activity files for the test: two column orders, one extra column.
+    with open(f"{scratch_dir}/a.csv", "w") as f:
+        f.write("date,sport_type,moving_time_s,distance_m,relative_effort\r\n")
+        f.write("2024-05-01,Run,3600,10000,55\r\n")
+        f.write("2024-05-02 07:00:00,Trail Run,1800,,NaN\r\n")
+    with open(f"{scratch_dir}/b.csv", "w") as f:
+        f.write("relative_effort,gear,distance_m,date,moving_time_s,sport_type\n")
+        f.write("12.5,shoes,5000,2024-06-01,1800,Ride\n")
+        f.write("n/a,shoes,5000,2024-06-02,1800,Ride\n")
+        f.write("7,shoes,5000,2024-02-31,1800,Ride\n")
+    acts, rejected = read_activity_csv(spark, f"{scratch_dir}/*.csv")
+    got = sorted((r.date, r.sport_type, r.moving_time_s, r.distance_m, r.relative_effort) for r in acts.collect())
+    assert got == [
+        (dt.date(2024, 5, 1), "Run", 3600, 10000, 55.0),
+        (dt.date(2024, 5, 2), "Trail Run", 1800, None, None),
+        (dt.date(2024, 6, 1), "Ride", 1800, 5000, 12.5),
+    ]
+    assert sorted(r.reason for r in rejected.collect()) == ["bad_date", "bad_number"]

@@ -145,3 +145,12 @@ def test_clipping_at_the_ends(spark):
     )
     got = {r.date.day: r.readiness for r in adjust_by_load(scored, series).collect()}
     assert got == {1: 0.0, 2: 100.0}
+
+
+def test_custom_load_adjustment(spark):
+    scored = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 1), 50.0, "normal")], "athlete_id long, date date, readiness double, status string"
+    )
+    series = spark.createDataFrame([(1, dt.date(2024, 1, 1), 2.0)], "athlete_id long, date date, acwr double")
+    r = adjust_by_load(scored, series, adjustment=lambda score, acwr: score - acwr * 10).first()
+    assert (r.readiness_base, r.readiness, r.status) == (50.0, 30.0, "caution")
