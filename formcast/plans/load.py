@@ -290,3 +290,31 @@ def load_report(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFI
             F.collect_list(F.when(F.col("_peak") <= 5, F.struct(F.col("_peak").alias("rank"), "date", "load")))
         ).alias("peak_days"),
     )
+
+
+def weekly_load_summary(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per athlete and ISO week (Monday first): load total, training days and the week's closing state.
+
+    ``n_days`` counts the week's calendar days inside the athlete's load
+    calendar, ``training_days`` those with a positive load; ``atl``, ``ctl``,
+    ``tsb`` and ``acwr`` are the values on the week's last calendar day. The
+    grouping keeps the series' partitioning by athlete, so it adds no shuffle.
+    """
+    s = _series(spark, root, cfg).withColumn("week_start", F.date_trunc("week", F.col("date")).cast("date"))
+    agg = s.groupBy("athlete_id", "week_start").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count(F.when(F.col("load") > 0, F.lit(1))).alias("training_days"),
+        F.sum("load").alias("total_load"),
+        F.max_by(F.struct("atl", "ctl", "tsb", "acwr"), "date").alias("_last"),
+    )
+    return agg.select(
+        "athlete_id",
+        "week_start",
+        "n_days",
+        "training_days",
+        "total_load",
+        F.col("_last.atl").alias("atl"),
+        F.col("_last.ctl").alias("ctl"),
+        F.col("_last.tsb").alias("tsb"),
+        F.col("_last.acwr").alias("acwr"),
+    )

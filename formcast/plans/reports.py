@@ -332,6 +332,29 @@ def checkin_prefill(
     )
 
 
+def checkin_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per athlete: the longest run of consecutive check-in days and the current one.
+
+    Consecutive days share ``date - row_number``, so each run is one group
+    (gaps and islands). The current streak is the run that ends on the
+    athlete's last check-in; ties for the longest go to the earlier run.
+    """
+    rows = read_checkin_store(spark, root).select("athlete_id", "date")
+    w = Window.partitionBy("athlete_id").orderBy("date")
+    runs = (
+        rows.withColumn("_grp", F.date_sub("date", F.row_number().over(w).cast("int")))
+        .groupBy("athlete_id", "_grp")
+        .agg(F.min("date").alias("start"), F.max("date").alias("end"), F.count(F.lit(1)).alias("days"))
+    )
+    return runs.groupBy("athlete_id").agg(
+        F.max("days").alias("longest_streak"),
+        F.min_by("start", F.struct(-F.col("days"), F.col("start"))).alias("longest_start"),
+        F.max_by("days", "end").alias("current_streak"),
+        F.max_by("start", "end").alias("current_start"),
+        F.max("end").alias("last_date"),
+    )
+
+
 # --------------------------------------------------------------------------- per day
 
 
