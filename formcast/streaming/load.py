@@ -66,9 +66,11 @@ def latest_versions(activities: DataFrame) -> DataFrame:
 
 
 def current_from_log(log: DataFrame) -> DataFrame:
-    """Current version of every activity from a delta log: the newest batch wins."""
+    """Current version of every activity from a delta log: the latest upload wins."""
     newest = log.groupBy("activity_id").agg(
-        F.max_by(F.struct("athlete_id", "date", "relative_effort"), F.struct("uploaded_at", "batch_id")).alias("a")
+        F.max_by(
+            F.struct("athlete_id", "date", "relative_effort", "uploaded_at"), F.struct("uploaded_at", "batch_id")
+        ).alias("a")
     )
     return newest.select("activity_id", "a.*")
 
@@ -85,6 +87,7 @@ class ActivityStream:
         self.spark = spark
         self.root = work_root.rstrip("/")
         self.versions = BatchLog(spark, f"{self.root}/versions", VERSION_SCHEMA)
+        self.compacted = SnapshotTable(spark, f"{self.root}/compacted", VERSION_SCHEMA)
 
     def process(self, source: str, on_batch=None, max_files_per_trigger: int | None = None) -> None:
         """Fold every upload available under ``source`` into the version log, then stop.
@@ -106,8 +109,28 @@ class ActivityStream:
             f"{self.root}/_checkpoints/versions",
         )
 
+    def _log(self, upto: int | None = None) -> DataFrame:
+        """The compacted versions (as batch -1) plus the log batches after them."""
+        covered = self.compacted.current_version()
+        if covered is None or (upto is not None and covered > upto):
+            return self.versions.read(upto)
+        base = self.compacted.read(covered).withColumn("batch_id", F.lit(-1).cast("long"))
+        return base.unionByName(self.versions.read(upto, after=covered))
+
     def current(self, upto: int | None = None) -> DataFrame:
-        return current_from_log(self.versions.read(upto))
+        """Current version of every activity as of batch ``upto`` (default: the last)."""
+        return current_from_log(self._log(upto))
+
+    def compact(self) -> int | None:
+        """Fold the version log into a snapshot of current versions; returns the batch it covers."""
+        batches = self.versions.batch_ids()
+        if not batches:
+            return None
+        last = batches[-1]
+        covered = self.compacted.current_version()
+        if covered is not None and covered >= last:
+            return covered
+        return self.compacted.write(self.current(last), version=last)
 
     def daily(self) -> DataFrame:
         return daily_effort(counted(self.current()))

@@ -48,6 +48,7 @@ def test_checkin_stream_equals_batch_merge_across_restart(spark, small, scratch_
     for name in files[:2]:
         os.rename(f"{src}/{name}", f"{staged}/{name}")
     first.process(staged, max_files_per_trigger=1)
+    first.compact()
     for name in files[2:]:
         os.rename(f"{src}/{name}", f"{staged}/{name}")
     restarted = CheckinStream(spark, f"{scratch_dir}/work", store)
@@ -57,6 +58,10 @@ def test_checkin_stream_equals_batch_merge_across_restart(spark, small, scratch_
     cols = schemas.STORE_COLUMNS
     assert _rows(restarted.current(), cols) == _rows(expected, cols)
     assert len(restarted.deltas.batch_ids()) >= 4
+    covered = restarted.compact()
+    assert covered == restarted.deltas.batch_ids()[-1]
+    assert restarted.compact() == covered
+    assert _rows(restarted.current(), cols) == _rows(expected, cols)
 
 
 def test_activity_stream_daily_load(spark, small, scratch_dir):
@@ -66,9 +71,10 @@ def test_activity_stream_daily_load(spark, small, scratch_dir):
     run = ActivityStream(spark, f"{scratch_dir}/work")
     run.process(src, max_files_per_trigger=1)
     expected = daily_effort(load_activities(acts))
-    assert _rows(run.daily(), ["athlete_id", "date", "load", "n_activities"]) == _rows(
-        expected, ["athlete_id", "date", "load", "n_activities"]
-    )
+    cols = ["athlete_id", "date", "load", "n_activities"]
+    assert _rows(run.daily(), cols) == _rows(expected, cols)
+    assert run.compact() == run.versions.batch_ids()[-1]
+    assert _rows(run.daily(), cols) == _rows(expected, cols)
 
 
 def test_training_load_stream_rewrites_touched_athletes(spark, small, scratch_dir):
