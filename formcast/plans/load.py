@@ -84,12 +84,12 @@ def write_training_load(series: DataFrame, path: str, buckets: int = 64) -> None
     """Write the daily load table partitioned by athlete.
 
     Rows are placed in ``buckets`` folders by a hash of ``athlete_id`` (never one
-    folder per athlete) and sorted by athlete and date inside each file, so a
-    lookup of one athlete prunes to one folder and reads a contiguous range.
+    folder per athlete) and sorted by athlete and date inside each file, so
+    :func:`read_athlete_series` prunes a lookup of a few athletes to their
+    folders and reads contiguous ranges.
     """
-    bucket = F.pmod(F.xxhash64("athlete_id"), F.lit(buckets)).cast("int")
     (
-        series.withColumn("athlete_bucket", bucket)
+        series.withColumn("athlete_bucket", athlete_bucket(F.col("athlete_id"), buckets))
         .repartition("athlete_bucket")
         .sortWithinPartitions("athlete_id", "date")
         .write.mode("errorifexists")
@@ -98,6 +98,28 @@ def write_training_load(series: DataFrame, path: str, buckets: int = 64) -> None
     )
 
 
+def athlete_bucket(athlete_id, buckets: int = 64):
+    """The folder number of an athlete in a table written by :func:`write_training_load`."""
+    return F.pmod(F.xxhash64(athlete_id), F.lit(buckets)).cast("int")
+
+
+def read_athlete_series(spark: SparkSession, path: str, athlete_ids: list[int], buckets: int = 64) -> DataFrame:
+    """Rows of the given athletes from a table written by :func:`write_training_load`.
+
+    The bucket of each id is computed on the driver from the ids alone, so
+    Spark prunes the scan to those folders.
+    """
+    ids = [int(a) for a in athlete_ids]
+    wanted = spark.range(1).select(*[athlete_bucket(F.lit(a).cast("long"), buckets).alias(f"b{i}") for i, a in enumerate(ids)]).first()
+    folders = sorted(set(wanted)) if ids else []
+    return (
+        spark.read.parquet(path)
+        .where(F.col("athlete_bucket").isin(folders))
+        .where(F.col("athlete_id").isin(ids))
+        .drop("athlete_bucket")
+    )
+
+
 def daily_load(spark: SparkSession, root: str) -> DataFrame:
     """Summed effort per athlete-day with rest days filled with zero load."""
     return daily_load_series(read_activities(spark, root))
