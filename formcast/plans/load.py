@@ -340,3 +340,32 @@ def weekly_load_summary(spark: SparkSession, root: str, cfg: ModelConfig = DEFAU
         F.col("_last.tsb").alias("tsb"),
         F.col("_last.acwr").alias("acwr"),
     )
+
+
+def monotony_strain(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per athlete-day training monotony and strain over the 7 days ending that day.
+
+    ``weekly_load`` is the 7-day load sum; ``monotony`` the mean daily load over
+    its sample standard deviation; ``strain`` weekly load times monotony. All
+    three are NULL on the athlete's first 6 calendar days, and monotony and
+    strain also when the week's loads are all equal (no variation).
+    """
+    s = add_day_index(daily_load_series(read_activities(spark, root)))
+    days = cfg.acute_days
+    frame = f"OVER (PARTITION BY athlete_id ORDER BY date ROWS BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
+    full = f"t >= {days - 1}"
+    w = s.selectExpr(
+        "athlete_id",
+        "date",
+        f"CASE WHEN {full} THEN sum(load) {frame} END AS weekly_load",
+        f"CASE WHEN {full} THEN avg(load) {frame} END AS _mean",
+        f"CASE WHEN {full} THEN stddev_samp(load) {frame} END AS _sd",
+        f"CASE WHEN {full} THEN max(load) {frame} = min(load) {frame} END AS _flat",
+    )
+    return w.selectExpr(
+        "athlete_id",
+        "date",
+        "weekly_load",
+        "CASE WHEN NOT _flat THEN _mean / _sd END AS monotony",
+        "CASE WHEN NOT _flat THEN weekly_load * (_mean / _sd) END AS strain",
+    )
