@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from formcast.config import COMPONENTS, DEFAULT_CONFIG, STATUSES, WELLNESS_ITEMS, ModelConfig
 from formcast.functions.numeric import nan_to_null, pearson_from_regr, snap_to_zero
-from formcast.functions.text import clamp_item, hours_text, snap_sleep
+from formcast.functions.text import clamp_item, hours_text, snap_sleep, sport_key
+from formcast.operators.activities import current_versions
 from formcast.operators.lookup import same_day_lookup
-from formcast.operators.runs import runs_to_next_row
+from formcast.operators.runs import number_runs, runs_to_next_row
 from formcast.plans.load import load_series
 from formcast.plans.readiness import adjust_by_load, score_checkins, scored_with_load
 from formcast.sources.tables import (
@@ -332,6 +333,32 @@ def checkin_prefill(
     )
 
 
+def readiness_by_sport(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per athlete and sport, the readiness on the day after an activity of that sport.
+
+    Sports are grouped by :func:`~formcast.functions.text.sport_key` (case and
+    white space ignored). Each athlete, sport and activity day counts once
+    however many activities of that sport the day had; ``n_days`` counts them,
+    ``n_scored`` those whose next day has a check-in with a score, and
+    ``mean_next_readiness`` is the mean of those next-day scores (NULL when
+    there is none). Days are looked up per athlete without a shuffle join.
+    """
+    acts = current_versions(read_activities(spark, root), ["athlete_id", "date", "sport_type"])
+    days = (
+        acts.where(F.col("date").isNotNull())
+        .select("athlete_id", F.date_add("date", 1).alias("date"), sport_key(F.col("sport_type")).alias("sport"))
+        .where(F.col("sport").isNotNull())
+        .distinct()
+    )
+    scored = _scored(spark, root, cfg).select("athlete_id", "date", "readiness")
+    looked = same_day_lookup(days, scored, ["readiness"])
+    return looked.groupBy("athlete_id", "sport").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count("readiness").alias("n_scored"),
+        F.avg("readiness").alias("mean_next_readiness"),
+    )
+
+
 def checkin_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Per athlete: the longest run of consecutive check-in days and the current one.
 
@@ -419,17 +446,32 @@ def daily_card(
 def analysis_report(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Batch analysis per athlete: score range, status counts, correlations and fatigue periods.
 
-    One row per athlete with stored check-ins. The range, the status counts (a
-    map) and the Pearson correlation of every raw answer with the final score
-    (a map) come out of a single aggregation per athlete; fatigue periods (runs
-    of check-ins with negative freshness) are an array of
-    ``(start_date, end_date, n_rows)``, bounded by the athlete's own history.
-    Both branches group on ``athlete_id``, the partitioning the scoring already
-    has, so joining them adds no shuffle.
+    One row per athlete with stored check-ins: the range of the scores, the
+    status counts (a map), the Pearson correlation of every raw answer with the
+    final score (a map), and the fatigue periods, runs of check-ins with
+    negative freshness, as an array of ``(start_date, end_date, n_rows)``
+    bounded by the athlete's own history. The runs are found with windows over
+    the same scored rows, so the whole report is one aggregation per athlete
+    over one plan: the history is scored, and the load series computed, once.
     """
     store = read_checkin_store(spark, root)
     series = load_series(read_activities(spark, root), cfg)
     scored = adjust_by_load(score_checkins(store, cfg), series, cfg)
+    rows = _with_tsb(scored, series, cfg).withColumn("neg", F.coalesce(F.col("tsb") < 0, F.lit(False)))
+    w = Window.partitionBy("athlete_id").orderBy("date")
+    rows = number_runs(rows, "neg").withColumn("_next", F.lead("date").over(w))
+    run = Window.partitionBy("athlete_id", "run_id")
+    rows = rows.withColumns(
+        {
+            "_run_start": F.min(F.when(F.col("neg"), F.col("date"))).over(run),
+            "_run_end": F.max(F.when(F.col("neg"), F.coalesce(F.col("_next"), F.col("date")))).over(run),
+            "_run_rows": F.count(F.when(F.col("neg"), F.lit(1))).over(run),
+        }
+    )
+    first_of_run = F.col("neg") & (F.col("date") == F.col("_run_start"))
+    period = F.struct(
+        F.col("_run_start").alias("start_date"), F.col("_run_end").alias("end_date"), F.col("_run_rows").alias("n_rows")
+    )
     status_counts = F.map_from_arrays(
         F.array(*[F.lit(st) for st in STATUSES]),
         F.array(*[F.count(F.when(F.col("status") == st, F.lit(1))) for st in STATUSES]),
@@ -438,7 +480,7 @@ def analysis_report(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_C
         F.array(*[F.lit(c) for c in COMPONENTS]),
         F.array(*[pearson_from_regr(nan_to_null(F.col(c).cast("double")), F.col("readiness")) for c in COMPONENTS]),
     )
-    summary = scored.groupBy("athlete_id").agg(
+    report = rows.groupBy("athlete_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -447,17 +489,6 @@ def analysis_report(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_C
         F.max("readiness").alias("max_readiness"),
         status_counts.alias("status_counts"),
         correlations.alias("correlations"),
+        F.array_sort(F.collect_list(F.when(first_of_run, period))).alias("fatigue_periods"),
     )
-    summary = summary.withColumn(
-        "status_counts", F.map_filter("status_counts", lambda k, v: v > 0)
-    )
-    rows = _with_tsb(scored.select("athlete_id", "date"), series, cfg).withColumn("neg", F.col("tsb") < 0)
-    periods = (
-        runs_to_next_row(rows, "neg")
-        .groupBy("athlete_id")
-        .agg(F.array_sort(F.collect_list(F.struct("start_date", "end_date", "n_rows"))).alias("fatigue_periods"))
-    )
-    empty = F.array().cast(periods.schema["fatigue_periods"].dataType)
-    return summary.join(periods, "athlete_id", "left").withColumn(
-        "fatigue_periods", F.coalesce(F.col("fatigue_periods"), empty)
-    )
+    return report.withColumn("status_counts", F.map_filter("status_counts", lambda k, v: v > 0))
