@@ -32,11 +32,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by the session.
+    """The shared folder for job state, as named by the session.
 
-    Jobs that cut lineage or keep streaming state put their files below it.
-    Raises when the session names none: a machine-local default would break on
-    a cluster.
+    Jobs that cut lineage or keep streaming state put their files below it:
+    the session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder). When neither is named, a folder inside the session's table
+    warehouse (``spark.sql.warehouse.dir``), where Spark writes its own
+    tables, is used instead.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -44,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
-    raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_formcast_state"
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
