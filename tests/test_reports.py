@@ -85,3 +85,30 @@ def test_daily_card_filters_after_scoring(spark, medium):
     card = reports.daily_card(spark, medium, day=dt.date(2026, 3, 31))
     assert card.where(F.col("readiness").isNull()).count() == 0
     assert card.select("label").where(F.col("label").isNull()).count() == 0
+
+
+def test_prefill_clamps_defaults_and_snaps(spark, scratch_dir):
+    from formcast import schemas
+
+    day_ = dt.date(2026, 3, 31)
+    t0 = dt.datetime(2026, 3, 31, 7)
+    # Made-up athletes and check-ins for the test.
+    spark.createDataFrame(
+        [(1, "a", None, None, None, t0), (2, "b", None, None, None, t0), (3, "c", None, None, None, t0)],
+        schemas.ATHLETES,
+    ).write.parquet(f"{scratch_dir}/athletes.parquet")
+    spark.createDataFrame(
+        [
+            (1, day_, 0, 7, None, 3, 5, float("nan"), None, t0),
+            (2, day_, 2, 2, 2, 2, 2, 7.125, " padded ", t0),
+            (2, dt.date(2026, 3, 30), 5, 5, 5, 5, 5, 9.0, "x", t0),
+        ],
+        schemas.CHECKIN_STORE,
+    ).write.parquet(f"{scratch_dir}/checkin_store.parquet")
+    got = {r.athlete_id: r for r in reports.checkin_prefill(spark, scratch_dir, day=day_).collect()}
+    a, b, c = got[1], got[2], got[3]
+    assert (a.has_checkin, a.sleep_quality, a.energy, a.freshness, a.sleep_hours, a.sleep_text, a.note) == (
+        True, 1, 5, 3, 7.5, "7h30", ""
+    )
+    assert (b.sleep_hours, b.sleep_text, b.note) == (7.0, "7h00", " padded ")
+    assert (c.has_checkin, c.mood, c.sleep_hours, c.note) == (False, 3, 7.5, "")
