@@ -57,3 +57,23 @@ def test_quarantine_job(spark, small, scratch_dir):
     subs = read_submissions(spark, small)
     store.run_quarantine(subs, f"{scratch_dir}/q")
     assert spark.read.parquet(f"{scratch_dir}/q").count() == store.checkin_quarantine(spark, small).count()
+
+
+def test_table_jobs_return_what_the_pure_jobs_compute(spark, small):
+    from formcast.plans import jobs
+
+    pairs = [
+        (jobs.training_load_table, load.training_load, ["athlete_id", "date"]),
+        (jobs.readiness_with_load_table, readiness.readiness_with_load, ["athlete_id", "date"]),
+        (jobs.activity_dedup_table, store.activity_dedup, ["activity_id"]),
+        (jobs.checkin_quarantine_table, store.checkin_quarantine, ["seq"]),
+        (jobs.activities_csv_import_table, store.activities_csv_import, ["export_id", "line_no"]),
+        (jobs.export_training_load_table, store.export_training_load, ["athlete_id", "date"]),
+    ]
+    for table_job, pure, keys in pairs:
+        written = table_job(spark, small)
+        computed = pure(spark, small)
+        assert written.columns == computed.columns
+        assert written.schema.simpleString() == computed.schema.simpleString()
+        assert written.count() == computed.count()
+        assert written.join(computed, keys, "left_anti").count() == 0
