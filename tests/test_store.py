@@ -128,3 +128,22 @@ def test_refresh_rerun_gives_the_same_store(spark, scratch_dir):
     assert sorted(map(tuple, run.store.read().collect())) == first
     assert run.store.versions() == [1]
     assert run.store.read().where(F.col("athlete_id") == 2).count() == 1
+
+
+def test_bulk_load_normalises_dates_and_ignores_unknown_columns(spark):
+    from formcast.operators.checkins import bulk_load
+
+    frame = spark.createDataFrame(
+        [
+            (1, "2024-03-01", 4, 7.5, "x", 1, "extra"),
+            (1, "2024-03-01 09:30:00", 5, None, "y", 2, "extra"),
+            (2, "not a date", 3, 7.0, "z", 3, "extra"),
+            (2, "2024-03-02", 3, 6.0, None, 4, "extra"),
+        ],
+        "athlete_id long, date string, energy long, sleep_hours double, note string, seq long, unknown string",
+    )
+    at = dt.datetime(2024, 3, 5, 12)
+    rows = {(r.athlete_id, r.date): r for r in bulk_load(None, frame, at).collect()}
+    assert sorted(rows) == [(1, D), (2, dt.date(2024, 3, 2))]
+    assert (rows[(1, D)].energy, rows[(1, D)].sleep_hours, rows[(1, D)].note, rows[(1, D)].mood) == (5, None, "y", None)
+    assert rows[(1, D)].created_at == at
