@@ -154,3 +154,14 @@ def test_custom_load_adjustment(spark):
     series = spark.createDataFrame([(1, dt.date(2024, 1, 1), 2.0)], "athlete_id long, date date, acwr double")
     r = adjust_by_load(scored, series, adjustment=lambda score, acwr: score - acwr * 10).first()
     assert (r.readiness_base, r.readiness, r.status) == (50.0, 30.0, "caution")
+
+
+def test_round_tenth_on_random_doubles(spark):
+    import random
+
+    rng = random.Random(20240101)
+    values = [rng.uniform(0, 100) for _ in range(3000)] + [rng.randrange(0, 2001) / 20 + d for d in (0.0, 1e-13, -1e-13) for _ in range(300)]
+    values = [min(max(v, 0.0), 100.0) for v in values]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.r for r in df.select(round_tenth(F.col("v")).alias("r")).collect()]
+    assert got == [round(v, 1) for v in values]
