@@ -110,8 +110,10 @@ def read_athlete_series(spark: SparkSession, path: str, athlete_ids: list[int],
     Spark prunes the scan to those folders.
     """
     ids = [int(a) for a in athlete_ids]
-    wanted = spark.range(1).select(*[athlete_bucket(F.lit(a).cast("long"), buckets).alias(f"b{i}") for i, a in enumerate(ids)]).first()
-    folders = sorted(set(wanted)) if ids else []
+    if not ids:
+        return spark.read.parquet(path).where(F.lit(False)).drop("athlete_bucket")
+    buckets_of = [athlete_bucket(F.lit(a).cast("long"), buckets).alias(f"b{i}") for i, a in enumerate(ids)]
+    folders = sorted(set(spark.range(1).select(*buckets_of).first()))
     return (
         spark.read.parquet(path)
         .where(F.col("athlete_bucket").isin(folders))
@@ -283,7 +285,7 @@ def recent_activities(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
         F.date_format("date", "yyyy-MM-dd").alias("date_text"),
         "sport_type",
         duration_text(F.col("moving_time_s")).alias("duration_text"),
-        effort.cast("int").alias("effort"),
+        effort.try_cast("int").alias("effort"),
     )
 
 
