@@ -157,14 +157,23 @@ class ReadinessStream:
         touched = (
             subs.where(F.col("date").isNotNull()).select("athlete_id").unionByName(acts.select("athlete_id")).distinct()
         )
+        if batch_id + 1 in self.scored.versions():
+            return
         store, activities = self._state(batch_id)
-        fresh = score_athletes(store, activities, touched, self.cfg)
-        rewrite_touched(self.scored, batch_id, batch_id + 1, touched, fresh)
+        fresh = score_athletes(store, activities, touched, self.cfg).select(*SCORED_COLUMNS)
+        if batch_id in self.scored.versions():
+            kept = self.scored.read(batch_id).join(touched, "athlete_id", "left_anti")
+        else:
+            # First batch: athletes it does not touch keep their scores from the
+            # stored check-ins alone (no activity has arrived for them yet).
+            kept = self._initial().join(touched, "athlete_id", "left_anti")
+        self.scored.write(kept.unionByName(fresh), version=batch_id + 1)
+
+    def _initial(self) -> DataFrame:
+        empty_acts = self.spark.createDataFrame([], _ACT_TYPE)
+        return score_athletes(self.store, empty_acts, None, self.cfg)
 
     def process(self, submissions_source: str, activities_source: str, max_files_per_trigger: int | None = None) -> None:
-        if 0 not in self.scored.versions():
-            empty_acts = self.spark.createDataFrame([], _ACT_TYPE)
-            self.scored.write(score_athletes(self.store, empty_acts, None, self.cfg), version=0)
         subs = read_stream(self.spark, submissions_source, _SUB_TYPE, max_files_per_trigger)
         acts = read_stream(self.spark, activities_source, _ACT_TYPE, max_files_per_trigger)
         null_act = F.lit(None).cast(_ACT_TYPE).alias("activity")
@@ -175,6 +184,9 @@ class ReadinessStream:
         run_available(events.writeStream.foreachBatch(self._apply), f"{self.root}/_checkpoints/events")
 
     def current(self) -> DataFrame:
+        """Scores as of the last completed batch (from the stored check-ins alone before any)."""
+        if self.scored.current_version() is None:
+            return self._initial()
         return self.scored.read()
 
 
