@@ -118,6 +118,11 @@ def fit_quality(rows: DataFrame, features: int = FEATURES, ridge: float = 1.0) -
     return model
 
 
+def _learn(profiles: DataFrame, labels: DataFrame, usable: Column, work: WorkFolder) -> FourierModel | None:
+    known = mean_labels(labels, "quality", usable)
+    return fit_quality(work.save(profiles.join(known, "doc_id").select("label", *NAMES)))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, held_out: Callable[[Column], Column]) -> DataFrame:
     """Score each document's quality: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``.
 
@@ -131,8 +136,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Callable[[C
     """
     work = WorkFolder(documents.sparkSession, "quality-classifier")
     profiles = work.save(_profiles(documents))
-    known = mean_labels(labels, "quality", ~held_out(F.col("doc_id")))
-    model = fit_quality(work.save(profiles.join(known, "doc_id").select("label", *NAMES)))
+    model = _learn(profiles, labels, ~held_out(F.col("doc_id")), work)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,3 +147,18 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Callable[[C
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
+    """Documents that score ``least`` or more, with all their columns; without usable labels, all of them."""
+    work = WorkFolder(documents.sparkSession, "quality-classifier")
+    model = _learn(_profiles(documents), labels, F.lit(True), work)
+    if model is None:
+        return documents
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        scores = [model.score(profile(block, find_words(block))) for block in blocks(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *scores]) >= least)
+
+    return documents.where(good(F.col("text").cast("string")))

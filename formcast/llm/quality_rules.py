@@ -21,6 +21,7 @@ from formcast.llm.training import mean_labels, sampled_texts
 
 WORD_BITS, CHAR_BITS = 9, 11
 WIDTH = (1 << WORD_BITS) + (1 << CHAR_BITS)
+MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -98,8 +99,8 @@ def judge_quality(
     labels: DataFrame,
     usable: Column | None = None,
     training_rows: int = 8_000,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
+    min_words: int = MIN_WORDS,
+    max_repeat_percent: int = MAX_REPEAT_PERCENT,
     min_quality: float = 0.3,
 ) -> DataFrame:
     """Judge each document by counting rules and by its n-grams.
@@ -134,3 +135,20 @@ def judge_quality(
     return judged.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("quality", F.lit(1.0)) >= min_quality)
     )
+
+
+def keep_by_rules(documents: DataFrame, labels: DataFrame, training_rows: int = 8_000, min_quality: float = 0.3) -> DataFrame:
+    """Documents that ``judge_quality`` keeps with its usual rules, with all their columns."""
+    model = fit_ngrams(sampled_texts(documents, mean_labels(labels, "quality", F.lit(True)), training_rows))
+
+    @F.arrow_udf("boolean")
+    def kept(texts: pa.Array) -> pa.Array:
+        verdicts = [np.zeros(0, bool)]
+        for block in blocks(texts):
+            words = find_words(block)
+            counts = surface_counts(block, words)
+            fine = (counts["n_words"] >= MIN_WORDS) & (100 * counts["n_repeat_words"] <= MAX_REPEAT_PERCENT * counts["n_words"])
+            verdicts.append(fine & (model.score(ngram_shares(block, words)) >= min_quality) if model else fine)
+        return pa.array(np.concatenate(verdicts))
+
+    return documents.where(kept(F.col("text").cast("string")))

@@ -69,8 +69,7 @@ def shard_documents(documents: DataFrame, shards: int = 8, points: int = 128) ->
     start from the same place on the ring; where that cell is split between
     shards, they may part.
     """
-    key = F.xxhash64("doc_id", *(["text"] if "text" in documents.columns else []))
-    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(key)
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(*documents.columns))
     keyed = documents.withColumn("_key", key).withColumn("_cell", F.pmod("_key", F.lit(CELLS)))
     counts = np.zeros(CELLS, np.int64)
     for cell, n in keyed.groupBy("_cell").count().collect():

@@ -209,8 +209,7 @@ def one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     count as similar, too; rows without an id always stay.
     """
     groups = similar_documents(documents.select("doc_id", "text"), width, percent)
-    away = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = documents.join(away, "doc_id", "leftanti").select(documents.columns)
-    single = kept.join(repeated, "doc_id", "leftanti").select(documents.columns)
-    return single.unionByName(kept.join(repeated, "doc_id", "leftsemi").dropDuplicates(["doc_id"]).select(documents.columns))
+    marks = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("_away"), F.count("*").alias("_rows"))
+    marked = documents.join(marks.where("_away OR _rows > 1"), "doc_id", "left").where("_away IS NULL OR NOT _away")
+    repeated = marked.where("_rows > 1").dropDuplicates(["doc_id"])
+    return marked.where("_rows IS NULL OR _rows = 1").unionByName(repeated).select(documents.columns)
