@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from formcast.llm.graph import connected_components
 from formcast.llm.partenum import band_ends, signatures
 from formcast.llm.text import blocks, find_words, mix, shingle_sets
-from formcast.llm.work import WorkFolder
+from formcast.llm.work import WorkFolder, small_side
 
 BLOCK_SHINGLES = 1_000_000
 
@@ -184,7 +184,7 @@ def similar_documents(
 
     members = work.save(_candidate_groups(signed, classes, work))
     cuts = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("n_blocks"))
-    texts = rows.join(members.select("row").distinct(), "row", "leftsemi").select("text")
+    texts = rows.join(small_side(members.select("row")), "row", "leftsemi").select("text")
     dealt = (
         members.join(cuts, "component")
         .withColumn("block", F.pmod(F.xxhash64("class"), "n_blocks"))
@@ -210,6 +210,7 @@ def one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     groups = similar_documents(documents.select("doc_id", "text"), width, percent)
     marks = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("_away"), F.count("*").alias("_rows"))
-    marked = documents.join(marks.where("_away OR _rows > 1"), "doc_id", "left").where("_away IS NULL OR NOT _away")
+    marks = WorkFolder(documents.sparkSession, "one-per-group").save(marks.where("_away OR _rows > 1"))
+    marked = documents.join(small_side(marks), "doc_id", "left").where("_away IS NULL OR NOT _away")
     repeated = marked.where("_rows > 1").dropDuplicates(["doc_id"])
     return marked.where("_rows IS NULL OR _rows = 1").unionByName(repeated).select(documents.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formcast.sources.fs import new_work_dir
 
@@ -25,3 +26,12 @@ class WorkFolder:
         path = f"{self.path}/{self.saved:03d}"
         frame.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
+
+
+def small_side(saved: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """The side of a join that is broadcast if it has at most ``most_rows`` rows of a few numbers.
+
+    Texts on the other side then stay where they are. A larger side is joined as
+    Spark sees fit. ``saved`` is counted, so it should be a saved table.
+    """
+    return F.broadcast(saved) if saved.count() <= most_rows else saved
