@@ -70,9 +70,10 @@ def shard_documents(documents: DataFrame, shards: int = 8, points: int = 128) ->
     shards, they may part.
     """
     key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(*documents.columns))
-    keyed = documents.withColumn("_key", key).withColumn("_cell", F.pmod("_key", F.lit(CELLS)))
+    # As one column, so that no column of the documents clashes with the working ones.
+    keyed = documents.select(F.struct("*").alias("document"), key.alias("key")).withColumn("cell", F.pmod("key", F.lit(CELLS)))
     counts = np.zeros(CELLS, np.int64)
-    for cell, n in keyed.groupBy("_cell").count().collect():
+    for cell, n in keyed.groupBy("cell").count().collect():
         counts[cell] = n
     total = int(counts.sum())
     capacity = total // shards + (np.arange(shards) < total % shards)
@@ -82,10 +83,10 @@ def shard_documents(documents: DataFrame, shards: int = 8, points: int = 128) ->
     for cell, rank, _, shard, slot in runs:
         cells.setdefault(cell, []).append((rank, shard, slot - rank))
     table = documents.sparkSession.createDataFrame(
-        list(cells.items()), "_cell long, _runs array<struct<rank: long, shard: int, shift: long>>"
+        list(cells.items()), "cell long, runs array<struct<rank: long, shard: int, shift: long>>"
     )
-    ranked = keyed.withColumn("_rank", F.row_number().over(Window.partitionBy("_cell").orderBy("_key")) - F.lit(1))
-    run = F.element_at(F.filter("_runs", lambda r: r["rank"] <= F.col("_rank")), -1)
-    placed = ranked.join(F.broadcast(table), "_cell").withColumn("_run", run)
+    ranked = keyed.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("key")) - F.lit(1))
+    run = F.element_at(F.filter("runs", lambda r: r["rank"] <= F.col("rank")), -1)
+    placed = ranked.join(F.broadcast(table), "cell").withColumn("run", run)
     kept = [c for c in documents.columns if c not in ("shard", "slot")]
-    return placed.select(*kept, F.col("_run.shard").alias("shard"), (F.col("_rank") + F.col("_run.shift")).alias("slot"))
+    return placed.select(*(F.col(f"document.`{c}`") for c in kept), F.col("run.shard").alias("shard"), (F.col("rank") + F.col("run.shift")).alias("slot"))

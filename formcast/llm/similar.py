@@ -209,8 +209,10 @@ def one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     count as similar, too; rows without an id always stay.
     """
     groups = similar_documents(documents.select("doc_id", "text"), width, percent)
-    marks = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("_away"), F.count("*").alias("_rows"))
-    marks = WorkFolder(documents.sparkSession, "one-per-group").save(marks.where("_away OR _rows > 1"))
-    marked = documents.join(small_side(marks), "doc_id", "left").where("_away IS NULL OR NOT _away")
-    repeated = marked.where("_rows > 1").dropDuplicates(["doc_id"])
-    return marked.where("_rows IS NULL OR _rows = 1").unionByName(repeated).select(documents.columns)
+    marks = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("away"), F.count("*").alias("copies"))
+    marks = WorkFolder(documents.sparkSession, "one-per-group").save(marks.where("away OR copies > 1"))
+    # As one column, so that no column of the documents clashes with the marks.
+    whole = documents.select(F.struct("*").alias("document"))
+    marked = whole.join(small_side(marks), F.col("document.doc_id") == F.col("doc_id"), "left").where("away IS NULL OR NOT away")
+    repeated = marked.where("copies > 1").dropDuplicates(["doc_id"])
+    return marked.where("copies IS NULL OR copies = 1").unionByName(repeated).select("document.*")
