@@ -1,8 +1,7 @@
 """Model parameters.
 
-All tunables of the readiness model and the training-load model live in one
-frozen dataclass so that a job can be run with other settings without touching
-its logic. The defaults are the published model's values.
+Jobs take a ``ModelConfig``: weights, window lengths and score thresholds. Pass
+another instance to try other values on the same tables.
 """
 
 from __future__ import annotations

@@ -86,11 +86,12 @@ def write_training_load(series: DataFrame, path: str, buckets: int = 64) -> None
     Rows are placed in ``buckets`` folders by a hash of ``athlete_id`` (never one
     folder per athlete) and sorted by athlete and date inside each file, so
     :func:`read_athlete_series` prunes a lookup of a few athletes to their
-    folders and reads contiguous ranges.
+    folders and reads contiguous ranges. Large folders are split over several
+    tasks, so the number of writers grows with the table.
     """
     (
         series.withColumn("athlete_bucket", athlete_bucket(F.col("athlete_id"), buckets))
-        .repartition("athlete_bucket")
+        .hint("rebalance", "athlete_bucket")
         .sortWithinPartitions("athlete_id", "date")
         .write.mode("errorifexists")
         .partitionBy("athlete_bucket")

@@ -127,10 +127,8 @@ def readiness_with_load(spark: SparkSession, root: str, cfg: ModelConfig = DEFAU
 
 
 def write_scored(scored: DataFrame, path: str) -> None:
-    """Write a scored table, clustered by athlete and date (range partitioned, so no athlete lands whole in one task)."""
-    scored.repartitionByRange("athlete_id", "date").sortWithinPartitions("athlete_id", "date").write.mode(
-        "errorifexists"
-    ).parquet(path)
+    """Write a scored table as its rows come; scoring has already brought each athlete's together."""
+    scored.write.mode("errorifexists").parquet(path)
 
 
 def baseline_zscores(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -88,7 +88,8 @@ def readiness_load_correlation(spark: SparkSession, root: str, cfg: ModelConfig
     store = read_checkin_store(spark, root)
     series = load_series(read_activities(spark, root), cfg)
     scored = adjust_by_load(score_checkins(store, cfg), series, cfg)
-    tsb = series.select("athlete_id", "date", F.col("tsb").alias("_tsb"))
+    # Constant load has a tsb of 0; without snapping, rounding noise would be correlated.
+    tsb = series.select("athlete_id", "date", snap_to_zero(F.col("tsb"), cfg.tsb_zero_tolerance).alias("_tsb"))
     rows = same_day_lookup(scored, tsb, ["_tsb"]).select(
         "athlete_id",
         "readiness_base",

@@ -121,6 +121,12 @@ class ActivityStream:
         """Current version of every activity as of batch ``upto`` (default: the last)."""
         return current_from_log(self._log(upto))
 
+    def owners(self, changed: DataFrame, upto: int) -> DataFrame:
+        """Every athlete who has or had one of the changed activities, as of batch ``upto``."""
+        ids = changed.select("activity_id").distinct()
+        before = self._log(upto).join(ids, "activity_id", "left_semi").select("athlete_id")
+        return before.unionByName(changed.select("athlete_id")).distinct()
+
     def compact(self) -> int | None:
         """Fold the version log into a snapshot of current versions; returns the batch it covers."""
         batches = self.versions.batch_ids()
@@ -155,11 +161,13 @@ class LoadSeriesStream:
         target = batch_id + 1
         if target in self.series.versions():
             return
-        touched = changed.select("athlete_id").distinct()
+        touched = self.activities.owners(changed, batch_id)
         acts = counted(self.activities.current(batch_id)).join(touched, "athlete_id", "left_semi")
         daily = daily_effort(acts).select("athlete_id", "date", "load")
         fresh = series_from_daily(fill_calendar(daily, {"load": 0.0}), self.cfg).select(*SERIES_COLUMNS)
-        previous = self.series.read(batch_id) if batch_id in self.series.versions() else None
+        if batch_id and batch_id not in self.series.versions():
+            raise RuntimeError(f"version {batch_id} of the load series is missing; restore it before going on")
+        previous = self.series.read(batch_id) if batch_id else None
         if previous is None:
             kept = self.series.spark.createDataFrame([], SERIES_SCHEMA)
         else:

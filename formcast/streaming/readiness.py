@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from formcast import schemas
 from formcast.config import DEFAULT_CONFIG, ModelConfig
+from formcast.operators.activities import current_versions
 from formcast.operators.checkins import merge_submissions, split_null_dates
 from formcast.plans.readiness import scored_with_load
 from formcast.sources import fs
@@ -49,13 +50,15 @@ SCORED_SCHEMA = T.StructType(
 def score_athletes(store: DataFrame, activities: DataFrame, athletes: DataFrame | None, cfg: ModelConfig) -> DataFrame:
     """Scores with load for ``athletes`` only (all athletes when None).
 
-    The athlete filter is a semi join on ``athlete_id`` applied to both inputs
-    before any window, so only the touched athletes' rows are shuffled and
+    The athlete filter is a semi join on ``athlete_id`` applied to the store and
+    to the current activities before any window, so only the touched athletes' rows are shuffled and
     scored.
     """
     if athletes is not None:
         store = store.join(athletes, "athlete_id", "left_semi")
-        activities = activities.join(athletes, "athlete_id", "left_semi")
+        # Current versions first: an activity that moved to another athlete must not come back.
+        values = [c for c in activities.columns if c not in ("activity_id", "uploaded_at")]
+        activities = current_versions(activities, values).join(athletes, "athlete_id", "left_semi")
     return scored_with_load(store, activities, cfg).select(*SCORED_COLUMNS)
 
 
@@ -154,14 +157,16 @@ class ReadinessStream:
         acts = batch.where(F.col("kind") == "activity").select("activity.*")
         self.submissions.write(subs, batch_id)
         self.activities.write(acts, batch_id)
-        touched = (
-            subs.where(F.col("date").isNotNull()).select("athlete_id").unionByName(acts.select("athlete_id")).distinct()
-        )
+        # An activity's earlier owners are touched, too.
+        owners = self.activities.read(batch_id).join(acts.select("activity_id").distinct(), "activity_id", "left_semi")
+        touched = subs.where(F.col("date").isNotNull()).select("athlete_id").unionByName(owners.select("athlete_id")).distinct()
         if batch_id + 1 in self.scored.versions():
             return
         store, activities = self._state(batch_id)
         fresh = score_athletes(store, activities, touched, self.cfg).select(*SCORED_COLUMNS)
-        if batch_id in self.scored.versions():
+        if batch_id and batch_id not in self.scored.versions():
+            raise RuntimeError(f"version {batch_id} of the scores is missing; restore it before going on")
+        if batch_id:
             kept = self.scored.read(batch_id).join(touched, "athlete_id", "left_anti")
         else:
             # First batch: athletes it does not touch keep their scores from the

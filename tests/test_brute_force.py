@@ -71,7 +71,7 @@ def test_scores_match_a_row_by_row_computation(spark, tables):
     store = read_checkin_store(spark, data_dir(tables))
     got = score_checkins(store).select("athlete_id", "date", "readiness", "status", "baseline_building").toPandas()
     raw = store.toPandas()
-    ids = sorted(raw.athlete_id.unique())[:12]
+    ids = sorted(raw.athlete_id.unique())
     expected = pd.concat([score_athlete(raw[raw.athlete_id == a]) for a in ids])
     got = got[got.athlete_id.isin(ids)]
     merged = got.merge(expected, on=["athlete_id", "date"], suffixes=("", "_exp"))
