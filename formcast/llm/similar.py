@@ -191,7 +191,8 @@ def similar_documents(
         .withColumn("other", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
         .select("class", "component", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
     )
-    links = _links(_sets(texts, width).join(dealt, "class"), percent)
+    # The sets are only shuffled once, to their pairs of blocks.
+    links = _links(_sets(texts, width).join(small_side(work.save(dealt)), "class"), percent)
 
     linked = connected_components(links, work).withColumnRenamed("node", "class")
     linked = linked.join(classes.select("class", "least_id"), "class")
