@@ -24,7 +24,7 @@ from formcast.functions.scoring import cold_start_score, cold_start_score_sql, l
 from formcast.operators.baseline import add_baseline_zscores, composite_z, composite_z_sql
 from formcast.operators.lookup import same_day_lookup
 from formcast.plans.load import load_series
-from formcast.schemas import STORE_COLUMNS
+from formcast.schemas import CHECKIN_STORE, STORE_COLUMNS
 from formcast.sources.tables import read_activities, read_checkin_store
 
 Z_COLUMNS = [f"z_{c}" for c in COMPONENTS]
@@ -45,8 +45,11 @@ def score_checkins(checkins: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Da
     (from the clipped score before rounding), ``baseline_building`` (cold-start
     mode), and the helper columns ``n_z``, ``composite_z``,
     ``cold_start_score`` and ``raw_score`` (before clipping and rounding).
+    An answer whose column is absent counts as never given, so the others
+    alone decide the score; the column is added with nulls.
     """
-    rows = checkins.withColumn("sleep_hours", nan_to_null("sleep_hours"))
+    absent = {c: F.lit(None).cast(CHECKIN_STORE[c].dataType) for c in COMPONENTS if c not in checkins.columns}
+    rows = checkins.withColumns(absent).withColumn("sleep_hours", nan_to_null("sleep_hours"))
     z = add_baseline_zscores(rows, cfg)
     mean_z, n_z = composite_z_sql(cfg)
     parts = z.selectExpr(
@@ -71,8 +74,9 @@ def adjust_by_load(
     series: DataFrame,
     cfg: ModelConfig = DEFAULT_CONFIG,
     adjustment: Callable[[Column, Column], Column] | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Attach the same-day ACWR and adjust each score by it.
+    """Attach the same-day ACWR, and the series columns in ``carry``, and adjust each score by the ACWR.
 
     ``readiness_base`` keeps the unadjusted (rounded) score and ``base_status``
     its status; ``readiness`` becomes the adjusted score rounded to a tenth and
@@ -84,7 +88,7 @@ def adjust_by_load(
     rounded score and the day's ratio as Columns and returns the adjusted score,
     which is then rounded to a tenth.
     """
-    joined = same_day_lookup(scored, series, ["acwr"])
+    joined = same_day_lookup(scored, series, ["acwr", *carry])
     others = [c for c in joined.columns if c not in ("readiness", "status")]
     adjusted = joined.select(
         *others,

@@ -36,10 +36,16 @@ def _scored(spark: SparkSession, root: str, cfg: ModelConfig) -> DataFrame:
     return scored_with_load(read_checkin_store(spark, root), read_activities(spark, root), cfg)
 
 
-def _with_tsb(scored: DataFrame, series: DataFrame, cfg: ModelConfig) -> DataFrame:
-    """Add the same-day freshness (NULL outside the load calendar), snapped near zero."""
-    tsb = series.select("athlete_id", "date", snap_to_zero(F.col("tsb"), cfg.tsb_zero_tolerance).alias("tsb"))
-    return same_day_lookup(scored, tsb, ["tsb"])
+def _snapped_series(spark: SparkSession, root: str, cfg: ModelConfig) -> DataFrame:
+    """The load series with freshness snapped near zero, so that constant load has a tsb of exactly 0."""
+    series = load_series(read_activities(spark, root), cfg)
+    return series.withColumn("tsb", snap_to_zero(F.col("tsb"), cfg.tsb_zero_tolerance))
+
+
+def _scored_with_tsb(spark: SparkSession, root: str, cfg: ModelConfig) -> DataFrame:
+    """Scores with the same day's acwr and tsb (NULL outside the load calendar), both from one lookup."""
+    scored = score_checkins(read_checkin_store(spark, root), cfg)
+    return adjust_by_load(scored, _snapped_series(spark, root, cfg), cfg, carry=("tsb",))
 
 
 # --------------------------------------------------------------------------- per athlete
@@ -85,17 +91,12 @@ def component_correlation(spark: SparkSession, root: str, cfg: ModelConfig = DEF
 
 def readiness_load_correlation(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per athlete, correlation of the unadjusted readiness with same-day tsb and acwr."""
-    store = read_checkin_store(spark, root)
-    series = load_series(read_activities(spark, root), cfg)
-    scored = adjust_by_load(score_checkins(store, cfg), series, cfg)
-    # Constant load has a tsb of 0; without snapping, rounding noise would be correlated.
-    tsb = series.select("athlete_id", "date", snap_to_zero(F.col("tsb"), cfg.tsb_zero_tolerance).alias("_tsb"))
-    rows = same_day_lookup(scored, tsb, ["_tsb"]).select(
+    rows = _scored_with_tsb(spark, root, cfg).select(
         "athlete_id",
         "readiness_base",
         F.explode(
             F.array(
-                F.struct(F.lit("tsb").alias("measure"), F.col("_tsb").alias("value")),
+                F.struct(F.lit("tsb").alias("measure"), F.col("tsb").alias("value")),
                 F.struct(F.lit("acwr").alias("measure"), F.col("acwr").alias("value")),
             )
         ).alias("m"),
@@ -240,17 +241,13 @@ def fatigue_episodes(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_
     the athlete's rows end inside it); a NULL freshness ends a run.
     """
     rows = read_checkin_store(spark, root).select("athlete_id", "date")
-    series = load_series(read_activities(spark, root), cfg)
-    rows = _with_tsb(rows, series, cfg).withColumn("neg", F.col("tsb") < 0)
+    rows = same_day_lookup(rows, _snapped_series(spark, root, cfg), ["tsb"]).withColumn("neg", F.col("tsb") < 0)
     return runs_to_next_row(rows, "neg")
 
 
 def readiness_vs_tsb(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Readiness next to same-day freshness for every check-in."""
-    store = read_checkin_store(spark, root)
-    series = load_series(read_activities(spark, root), cfg)
-    scored = adjust_by_load(score_checkins(store, cfg), series, cfg)
-    return _with_tsb(scored, series, cfg).select(
+    return _scored_with_tsb(spark, root, cfg).select(
         "athlete_id",
         "date",
         "readiness",
@@ -455,10 +452,7 @@ def analysis_report(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_C
     the same scored rows, so the whole report is one aggregation per athlete
     over one plan: the history is scored, and the load series computed, once.
     """
-    store = read_checkin_store(spark, root)
-    series = load_series(read_activities(spark, root), cfg)
-    scored = adjust_by_load(score_checkins(store, cfg), series, cfg)
-    rows = _with_tsb(scored, series, cfg).withColumn("neg", F.coalesce(F.col("tsb") < 0, F.lit(False)))
+    rows = _scored_with_tsb(spark, root, cfg).withColumn("neg", F.coalesce(F.col("tsb") < 0, F.lit(False)))
     w = Window.partitionBy("athlete_id").orderBy("date")
     rows = number_runs(rows, "neg").withColumn("_next", F.lead("date").over(w))
     run = Window.partitionBy("athlete_id", "run_id")

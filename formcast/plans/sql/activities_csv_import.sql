@@ -33,7 +33,7 @@ checked AS (
 )
 SELECT export_id, CAST(line_no AS INTEGER) AS line_no, athlete_id,
        CASE WHEN c_date IN ('', 'NaN') THEN NULL ELSE CAST(strptime(substr(c_date, 1, 10), '%Y-%m-%d') AS DATE) END AS date,
-       CASE WHEN c_sport = '' THEN NULL ELSE c_sport END AS sport_type,
+       CASE WHEN c_sport IN ('', 'NaN') THEN NULL ELSE c_sport END AS sport_type,
        CASE WHEN c_time IN ('', 'NaN') THEN NULL ELSE CAST(c_time AS BIGINT) END AS moving_time_s,
        CASE WHEN c_dist IN ('', 'NaN') THEN NULL ELSE CAST(c_dist AS BIGINT) END AS distance_m,
        CASE WHEN c_effort IN ('', 'NaN') THEN NULL ELSE CAST(c_effort AS DOUBLE) END AS relative_effort

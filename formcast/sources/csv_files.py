@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.sources.csv_exports import REQUIRED_COLUMNS, parse_exports
+from formcast.sources.csv_exports import REQUIRED_COLUMNS, parse_exports, split_cells
 
 
 def read_activity_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -22,22 +22,25 @@ def read_activity_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 
     ``activities`` has ``date`` (first ten characters, any time dropped),
     ``sport_type``, ``moving_time_s``, ``distance_m`` and ``relative_effort``,
-    plus ``source_file``; an empty cell or ``NaN`` is NULL. ``rejected`` holds
-    the unreadable lines with a reason, whole files when no header names every
-    required column.
+    plus ``source_file``; an empty cell or ``NaN`` is NULL. Cells in double
+    quotes may hold commas, but no line breaks. A header may be repeated, as in
+    files joined end to end. ``rejected`` holds the unreadable lines with a
+    reason, whole files when no header names every required column or when
+    headers differ, so that it is unclear which one a line follows.
     """
-    lines = spark.read.text(path).select(F.input_file_name().alias("source_file"), F.col("value").alias("line"))
-    fields = F.split(F.regexp_replace("line", "\r$", ""), ",", -1)
-    is_header = F.lit(True)
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("source_file"), F.regexp_replace("value", "\r$", "").alias("line")
+    )
+    fields, is_header = split_cells(F.col("line"), quoted=True), F.lit(True)
     for name in REQUIRED_COLUMNS:
         is_header = is_header & F.array_contains(fields, F.lit(name))
-    exports = lines.select(
-        F.xxhash64("source_file").alias("export_id"),
-        F.lit(None).cast("long").alias("athlete_id"),
-        F.when(is_header, F.lit(1)).otherwise(F.lit(2)).alias("line_no"),
-        "line",
-        "source_file",
+    headers = lines.where(is_header).groupBy("source_file").agg(
+        F.when(F.min("line") == F.max("line"), F.min("line")).otherwise("").alias("line")
+    )
+    exports = headers.withColumn("line_no", F.lit(1)).unionByName(lines.where(~is_header).withColumn("line_no", F.lit(2)))
+    exports = exports.select(
+        F.xxhash64("source_file").alias("export_id"), F.lit(None).cast("long").alias("athlete_id"), "line_no", "line", "source_file"
     )
-    activities, rejected = parse_exports(exports, carry=("source_file",))
+    activities, rejected = parse_exports(exports, carry=("source_file",), quoted=True)
     keep = ["date", "sport_type", "moving_time_s", "distance_m", "relative_effort", "source_file"]
     return activities.select(*keep), rejected.select("source_file", "line", "reason")

@@ -72,3 +72,22 @@ def test_csv_files_bind_columns_by_header_name(spark, scratch_dir):
         (dt.date(2024, 6, 1), "Ride", 1800, 5000, 12.5),
     ]
     assert sorted(r.reason for r in rejected.collect()) == ["bad_date", "bad_number"]
+
+
+def test_csv_files_with_quotes_and_repeated_headers(spark, scratch_dir):
+    from formcast.sources.csv_files import read_activity_csv
+
+    # Made-up activity files for the test: two exports joined end to end, and one whose headers differ.
+    header = "date,title,sport_type,moving_time_s,distance_m,relative_effort\n"
+    with open(f"{scratch_dir}/joined.csv", "w") as f:
+        f.write(header + '2024-05-01,"Hills, then ""flat""",Run,3600,10000,55\n')
+        f.write(header + '2024-05-02,Easy,"Ride, indoor",1800,,NaN\n2024-05-03,,NaN,60,,1\n')
+    with open(f"{scratch_dir}/mixed.csv", "w") as f:
+        f.write(header + "2024-05-01,Easy,Run,1,2,3\n" + "sport_type,date,moving_time_s,distance_m,relative_effort\n")
+    acts, rejected = read_activity_csv(spark, f"{scratch_dir}/*.csv")
+    assert sorted((r.date.day, r.sport_type, r.relative_effort) for r in acts.collect()) == [
+        (1, "Run", 55.0),
+        (2, "Ride, indoor", None),
+        (3, None, 1.0),
+    ]
+    assert [r.reason for r in rejected.collect()] == ["missing_column"]

@@ -30,3 +30,9 @@ def test_reports_have_no_cross_products(spark, small):
         plan = _plan(fn(spark, small))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_reports_compute_the_load_series_once(spark, small):
+    for job in (reports.readiness_vs_tsb, reports.readiness_load_correlation, reports.analysis_report):
+        scans = [x for x in job(spark, small)._jdf.queryExecution().sparkPlan().toString().splitlines() if "FileScan" in x]
+        assert sum("/activities.parquet" in x for x in scans) == 1

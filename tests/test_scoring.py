@@ -54,6 +54,17 @@ def test_z_scores_of_history_v(spark):
     assert got == pytest.approx([2.0, 1.0, 0.0, -1.0, -2.0, 1.0])
 
 
+def test_absent_answer_columns_count_as_unanswered(spark):
+    rows = checkins(spark, V + [(5, 4, 3, 2, 1, 8.0)])
+    for gone in (["mood"], ["sleep_hours", "energy"]):
+        nulls = rows.withColumns({c: F.lit(None).cast(rows.schema[c].dataType) for c in gone})
+        expected, got = (
+            [(r.readiness, r.status, r.baseline_building) for r in score_checkins(x).orderBy("date").collect()]
+            for x in (nulls, rows.drop(*gone))
+        )
+        assert got == expected and got[-1][0] is not None
+
+
 def test_skipped_days_do_not_count(spark):
     dense = last_row(spark, V, (5, 4, 3, 2, 1, 8.0), spacing=1)
     sparse = last_row(spark, V, (5, 4, 3, 2, 1, 8.0), spacing=10)

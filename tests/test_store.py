@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formcast import schemas
 from formcast.operators.checkins import change_feed, merge_submissions, quarantine_reasons, refresh_store
-from formcast.plans.store import open_store, run_refresh, run_upsert, StoreRun
+from formcast.plans.store import open_store, run_refresh, run_replace_history, run_upsert, StoreRun
 from formcast.sources.snapshots import SnapshotTable
 from formcast.sources.tables import read_checkin_store
 
@@ -114,6 +114,22 @@ def test_upsert_job_writes_a_new_snapshot_and_quarantine(spark, scratch_dir):
     assert [r.seq for r in spark.read.parquet(f"{scratch_dir}/q").collect()] == [2]
 
 
+def test_replaced_history_is_published_once(spark, scratch_dir):
+    stored = spark.createDataFrame([(1, D, 3, 3, 3, 3, 3, 7.0, "x", T8)], schemas.CHECKIN_STORE)
+    run = StoreRun(store=open_store(spark, f"{scratch_dir}/store"), quarantine_path=f"{scratch_dir}/q")
+    run.store.write(stored)
+    s = sub(spark, [(1, 2, D, 4, 4, "n", T9), (2, 3, None, 4, 4, "bad", T9)])
+    # A run that stopped after the quarantine was written and before the store was.
+    stopped = StoreRun(store=open_store(spark, f"{scratch_dir}/store"), quarantine_path=run.quarantine_path)
+    stopped.store.write = lambda *_, **__: 0
+    run_replace_history(stopped, s)
+    assert [r.athlete_id for r in run.store.read().collect()] == [1]
+    assert run_replace_history(run, s) == 2
+    assert run.store.versions() == [1, 2] and run.store.read(1).count() == 1
+    assert [r.athlete_id for r in run.store.read().collect()] == [2]
+    assert [r.seq for r in spark.read.parquet(run.quarantine_path).collect()] == [2]
+
+
 def test_refresh_rerun_gives_the_same_store(spark, scratch_dir):
     stored = spark.createDataFrame([(1, D, 3, 3, 3, 3, 3, 7.0, "x", T8)], schemas.CHECKIN_STORE)
     base = f"{scratch_dir}/base"
