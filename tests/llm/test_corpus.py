@@ -202,3 +202,15 @@ def test_benchmark_items_are_found(spark, medium):
     found = {(r.doc_id, r.item_id) for r in find_contamination(documents, benchmark).collect()}
     assert truth and len(found & truth) >= 0.9 * len(truth) and len(found - truth) <= 0.05 * len(truth)
     assert common_subsequence([1, 2, 3, 4, 2], [2, 9, 3, 2, 1]) == 3
+
+
+def test_items_that_a_third_of_all_documents_hold_are_found(spark):
+    rng = random.Random(8)
+    items = [sentence(rng, n) for n in (40, 40, 40, 5)]
+    text = lambda *held: " ".join([*sentence(rng, 90), *(w for i in held for w in items[i]), *sentence(rng, 90)])
+    copied = text(0)
+    texts = [copied] * 100 + [text(1, 3) for _ in range(100)] + [text(2)] + [text() for _ in range(99)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = Counter((r.doc_id, r.item_id) for r in find_contamination(documents, benchmark).collect())
+    assert found == Counter((d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if " ".join(x) in t)
