@@ -5,7 +5,8 @@ subdomains. A URL is therefore looked up under every parent of its host and
 every beginning of its path that is as long as some rule's. Nearly all of these
 keys are listed nowhere. A Bloom filter, in which all bits of a key lie in one
 64-bit block, discards them where the URL is read; the few that pass are joined
-with the rules, which removes the false positives.
+with the rules, which removes the false positives. Listed URLs take the same way
+in a canonical form, for pages that no rule fits.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 MAX_BLOCKS = 1 << 20
 BITS = 6
+TRACKING = r"^(utm_[^=]*|gclid|dclid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)(=|$)"
 
 
 def bloom_blocks(keys: DataFrame, most: int = MAX_BLOCKS) -> np.ndarray:
@@ -51,13 +53,26 @@ def host_and_path(url: str) -> tuple[F.Column, F.Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Judge each page's ``url`` by the longest rule that fits it.
+def canonical_url(url: str) -> F.Column:
+    """Host, path and query of a URL column, without what doesn't change the page; null without a host.
+
+    Scheme, fragment, tracking parameters and slashes at the end of the path go.
+    """
+    host, path = host_and_path(url)
+    query = F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&")
+    query = F.array_join(F.filter(query, lambda p: (p != "") & ~p.rlike(TRACKING)), "&")
+    whole = F.concat(host, F.regexp_replace(path, "/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+    return F.when(host != "", whole)
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
+    """Judge each page's ``url`` by the longest rule that fits it, or else by a list of URLs.
 
     ``rules`` has ``host`` (lower case), ``path`` (what a URL's path must begin
-    with) and ``verdict``. Returns every page with all its columns and ``host``,
+    with) and ``verdict``; ``addresses``, if given, has ``url`` and ``verdict``,
+    and fits pages with the same ``canonical_url``, which is then their rule. Returns every page with all its columns and ``host``,
     ``path``, ``rule`` (host and path of the rule, or null) and ``verdict``; a
-    URL that no rule lists is allowed, as are null ones. Columns of these names in
+    URL that neither lists is allowed, as are null ones. Columns of these names in
     ``pages`` are replaced. Rules with a null part are ignored; of equal rules
     with several verdicts, the least verdict holds (allow before block).
     """
@@ -65,7 +80,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.dropna(subset=["host", "path", "verdict"]).groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
     rules = rules.withColumn("key", F.xxhash64("host", "path"))
     lengths = [r[0] for r in rules.select(F.length("path")).distinct().collect()]
-    blocks = pages.sparkSession.sparkContext.broadcast(bloom_blocks(rules.select("key")))
+    filtered = rules.select("key")
+    if addresses is not None:
+        addresses = addresses.select(canonical_url("url").alias("address"), "verdict").dropna()
+        addresses = addresses.groupBy("address").agg(F.min("verdict").alias("verdict")).withColumn("key", F.xxhash64("address"))
+        filtered = filtered.unionByName(addresses.select("key"))
+    blocks = pages.sparkSession.sparkContext.broadcast(bloom_blocks(filtered))
 
     @F.pandas_udf("boolean")
     def listed(keys: pd.Series) -> pd.Series:
@@ -83,6 +103,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
     rule = F.concat("parent", "begin")
     best = exact.groupBy("url").agg(F.max_by(F.struct(rule.alias("rule"), "verdict"), F.struct(F.length(rule), F.length("parent"))).alias("_best"))
+    if addresses is not None:
+        known = urls.select("url", canonical_url("url").alias("address")).withColumn("key", F.xxhash64("address")).where(listed("key"))
+        known = known.join(addresses, ["key", "address"]).select("url", F.struct(F.col("address").alias("rule"), "verdict").alias("_known"))
+        best = best.join(known, "url", "full").select("url", F.coalesce("_best", "_known").alias("_best"))
     kept = [F.col(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     return pages.join(best, "url", "left").select(
         *kept, host.alias("host"), path.alias("path"), F.col("_best.rule").alias("rule"), F.coalesce("_best.verdict", F.lit("allow")).alias("verdict")

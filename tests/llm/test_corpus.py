@@ -214,3 +214,18 @@ def test_items_that_a_third_of_all_documents_hold_are_found(spark):
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
     found = Counter((r.doc_id, r.item_id) for r in find_contamination(documents, benchmark).collect())
     assert found == Counter((d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if " ".join(x) in t)
+
+
+def test_listed_urls_fit_in_canonical_form(spark):
+    rules = spark.createDataFrame(queries.URL_RULES, "host string, path string, verdict string")
+    listed = [("https://Bad.net/a/?utm_source=x&id=1#top", "block"), ("http://bad.net", "block"), ("http://a.com/fr/x", "block"), (None, "block")]
+    cases = {
+        "http://bad.net/a?id=1&gclid=2": ("bad.net/a?id=1", "block"),
+        "http://bad.net/a?id=2": (None, "allow"),
+        "https://bad.net/#x": ("bad.net", "block"),
+        "https://a.com/fr/x": ("com/fr/", "allow"),
+        None: (None, "allow"),
+    }
+    pages = spark.createDataFrame([(u,) for u in cases], "url string")
+    found = judge_urls(pages, rules, spark.createDataFrame(listed, "url string, verdict string")).collect()
+    assert {r.url: (r.rule, r.verdict) for r in found} == cases and len(found) == len(cases)
