@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.graph import connected_components
@@ -125,14 +125,24 @@ def linked_pairs(names: np.ndarray, sets: list[np.ndarray], side: np.ndarray, pe
     return links
 
 
+def _signature_links(nodes: DataFrame, work: WorkFolder) -> DataFrame:
+    """Link all nodes of a signature with the least one.
+
+    That is a partial aggregate and comes back by a join, so a signature that
+    very many texts share is never gathered in one task.
+    """
+    least = nodes.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    least = work.save(least.where("least != most").select("signature", "least"))
+    return nodes.join(small_side(least), "signature").where("node != least").select("node", "least")
+
+
 def _candidate_groups(signed: DataFrame, classes: DataFrame, work: WorkFolder) -> DataFrame:
     """Classes by candidate group (``component``); a class can be in one group for each of two size bands."""
     of_band = F.expr("if(pmod(signature, 2) = band % 2, band, band - 1)")
     nodes = signed.select("class", "band", F.explode("signatures").alias("signature")).select(
         "signature", F.xxhash64("class", of_band).alias("node")
     )
-    least = nodes.withColumn("least", F.min("node").over(Window.partitionBy("signature")))
-    groups = connected_components(least.where("node != least").select("node", "least"), work)
+    groups = connected_components(_signature_links(nodes, work), work)
     return (
         classes.withColumn("group", F.explode(F.array(F.col("band") - 1, F.col("band"))))
         .withColumn("node", F.xxhash64("class", "group"))

@@ -25,12 +25,13 @@ from formcast.llm.packing import pack_documents
 from formcast.llm.quality_classifier import keep_good, score_quality
 from formcast.llm.quality_rules import judge_quality, keep_by_rules
 from formcast.llm.sharding import shard_documents
-from formcast.llm.similar import one_per_group, similar_documents
+from formcast.llm.similar import _signature_links, one_per_group, similar_documents
 from formcast.llm.text import blocks
 from formcast.llm.tokens import PieceTokenizer
 from formcast.llm.toxicity import score_toxicity
 from formcast.llm.url_filter import judge_urls
 from formcast.llm.warc import plain_text, warc_derivatives
+from formcast.llm.work import WorkFolder
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, shard string, score string, _rows int"
@@ -216,6 +217,13 @@ def test_items_that_a_third_of_all_documents_hold_are_found(spark):
     assert found == Counter((d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if " ".join(x) in t)
 
 
+def test_shared_signatures_are_not_gathered(spark):
+    nodes = spark.createDataFrame([(s, n) for s, own in enumerate([[5, 3, 9], [4], [7, 7], [2, 5]]) for n in own], "signature long, node long")
+    links = _signature_links(nodes, WorkFolder(spark, "links"))
+    assert sorted(map(tuple, links.collect())) == [(5, 2), (5, 3), (9, 3)]
+    assert "Window" not in links._jdf.queryExecution().toString()
+
+
 def test_listed_urls_fit_in_canonical_form(spark):
     rules = spark.createDataFrame(queries.URL_RULES, "host string, path string, verdict string")
     listed = [("https://Bad.net/a/?utm_source=x&id=1#top", "block"), ("http://bad.net", "block"), ("http://a.com/fr/x", "block"), (None, "block")]
