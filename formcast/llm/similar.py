@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.graph import connected_components
@@ -165,6 +165,11 @@ def _links(members: DataFrame, percent: int) -> DataFrame:
     return members.groupBy("component", "left", "right").applyInArrow(run, "a long, b long")
 
 
+def _row_key(doc_id: str, text: str) -> Column:
+    """Tells texts apart that have the same doc_id."""
+    return F.xxhash64(F.col(doc_id).cast("long"), F.col(text).cast("string"))
+
+
 def similar_documents(
     documents: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -178,10 +183,15 @@ def similar_documents(
     rows and ids are kept; a row without an id takes part like any other, and is
     given a null component_id only if no linked row has an id.
     """
+    return _grouped_rows(documents, width, percent, block_shingles).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped_rows(documents: DataFrame, width: int, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """The rows of ``similar_documents`` with their key (``row``) and ``group``, which is that of the texts, not of the ids."""
     work = WorkFolder(documents.sparkSession, "similar-documents")
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row"),
+        _row_key("doc_id", "text").alias("row"),
         F.col("text").cast("string").alias("text"),
     )
     signed = work.save(_signed(rows, width, percent))
@@ -207,23 +217,32 @@ def similar_documents(
     linked = connected_components(links, work).withColumnRenamed("node", "class")
     linked = linked.join(classes.select("class", "least_id"), "class")
     least = linked.groupBy("component").agg(F.min("least_id").alias("linked_id"))
-    linked = linked.join(least, "component").select("class", "linked_id")
-    ids = classes.join(linked, "class", "left").select("class", F.coalesce("linked_id", "least_id").alias("component_id"))
-    found = signed.where("class is not null").join(ids, "class").select("doc_id", "n_shingles", "component_id")
-    return found.unionByName(signed.where("class is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    linked = linked.join(least, "component").select("class", "component", "linked_id")
+    ids = classes.join(linked, "class", "left").select(
+        "class", F.coalesce("linked_id", "least_id").alias("component_id"), F.coalesce("component", "class").alias("group")
+    )
+    found = signed.where("class is not null").join(ids, "class").select("doc_id", "row", "n_shingles", "component_id", "group")
+    alone = signed.where("class is null")
+    return found.unionByName(alone.select("doc_id", "row", "n_shingles", F.col("doc_id").alias("component_id"), F.col("row").alias("group")))
 
 
 def one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of similar ones, that with the smallest doc_id.
 
     All columns of ``documents`` are returned. Repeated rows of one document
-    count as similar, too; rows without an id always stay.
+    count as similar, too; different texts with the same id are judged each by
+    itself. Rows without an id always stay.
     """
-    groups = similar_documents(documents.select("doc_id", "text"), width, percent)
-    marks = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") != F.col("component_id")).alias("away"), F.count("*").alias("copies"))
-    marks = WorkFolder(documents.sparkSession, "one-per-group").save(marks.where("away OR copies > 1"))
+    work = WorkFolder(documents.sparkSession, "one-per-group")
+    rows = _grouped_rows(documents.select("doc_id", "text"), width, percent).where("doc_id is not null")
+    rows = work.save(rows.groupBy("group", "doc_id", "row").agg(F.count("*").alias("copies")))
+    own = F.struct("doc_id", "row")
+    least = work.save(rows.groupBy("group").agg(F.min(own).alias("stays"), F.count("*").alias("n")).where("n > 1").select("group", "stays"))
+    marks = rows.join(small_side(least), "group", "left").select("doc_id", "row", "copies", F.coalesce(own != F.col("stays"), F.lit(False)).alias("away"))
+    marks = work.save(marks.where("away OR copies > 1"))
     # As one column, so that no column of the documents clashes with the marks.
-    whole = documents.select(F.struct("*").alias("document"))
-    marked = whole.join(small_side(marks), F.col("document.doc_id") == F.col("doc_id"), "left").where("away IS NULL OR NOT away")
-    repeated = marked.where("copies > 1").dropDuplicates(["doc_id"])
+    whole = documents.select(F.struct("*").alias("document"), _row_key("doc_id", "text").alias("key"))
+    same = (F.col("document.doc_id") == F.col("doc_id")) & (F.col("key") == F.col("row"))
+    marked = whole.join(small_side(marks), same, "left").where("away IS NULL OR NOT away")
+    repeated = marked.where("copies > 1").dropDuplicates(["doc_id", "row"])
     return marked.where("copies IS NULL OR copies = 1").unionByName(repeated).select("document.*")

@@ -237,3 +237,11 @@ def test_listed_urls_fit_in_canonical_form(spark):
     pages = spark.createDataFrame([(u,) for u in cases], "url string")
     found = judge_urls(pages, rules, spark.createDataFrame(listed, "url string, verdict string")).collect()
     assert {r.url: (r.rule, r.verdict) for r in found} == cases and len(found) == len(cases)
+
+
+def test_one_per_group_tells_texts_of_one_id_apart(spark):
+    rng = random.Random(4)
+    a, b, c = (" ".join(sentence(rng, 60)) for _ in range(3))
+    rows = [(1, a), (2, a + " more"), (2, b), (2, b), (3, c), (3, None), (4, b + " more")]
+    kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (3, None)])
