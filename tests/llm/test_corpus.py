@@ -20,13 +20,13 @@ from tokenizers import Tokenizer
 
 from formcast.llm import queries
 from formcast.llm.chat import example_digests, format_conversations
-from formcast.llm.decontamination import common_subsequence, drop_contaminated, find_contamination
+from formcast.llm.decontamination import BITS, common_subsequence, drop_contaminated, find_contamination, word_frequencies
 from formcast.llm.packing import pack_documents
 from formcast.llm.quality_classifier import keep_good, score_quality
 from formcast.llm.quality_rules import judge_quality, keep_by_rules
 from formcast.llm.sharding import shard_documents
 from formcast.llm.similar import _signature_links, one_per_group, similar_documents
-from formcast.llm.text import blocks
+from formcast.llm.text import blocks, find_words
 from formcast.llm.tokens import PieceTokenizer
 from formcast.llm.toxicity import score_toxicity
 from formcast.llm.url_filter import judge_urls
@@ -217,6 +217,29 @@ def test_items_that_a_third_of_all_documents_hold_are_found(spark):
     assert found == Counter((d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if " ".join(x) in t)
 
 
+def test_word_frequencies_cover_all_passages(odd_documents):
+    expected, n = Counter(), 0
+    for r in odd_documents.collect():
+        words = (find_words(next(blocks(pa.array([r.text], pa.string()))), lower=True).hashes >> np.uint64(64 - BITS)).tolist()
+        passages = [words[i : i + 32] for i in range(0, max(len(words) - 31, 1), 32)] if words else []
+        expected.update(w for p in passages for w in set(p))
+        n += len(passages)
+    found = word_frequencies(odd_documents)
+    assert {i: int(c) for i, c in enumerate(found[:-1]) if c} == expected and found[-1] == n
+
+
+def test_paraphrased_items_are_found(spark):
+    rng = random.Random(9)
+    items, texts = [sentence(rng, 40) for _ in range(20)], []
+    for i in range(200):
+        told = [rng.choice("xyz") if k < 35 and k % 6 == i % 6 else w for k, w in enumerate(items[i % 20])]
+        texts.append(" ".join([*sentence(rng, 70), *told, *sentence(rng, 70)]))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_contamination(documents, benchmark, model_rows=50).collect()}
+    assert len(found & {(i, i % 20) for i in range(200)}) >= 190 and all(d % 20 == i for d, i in found)
+
+
 def test_shared_signatures_are_not_gathered(spark):
     nodes = spark.createDataFrame([(s, n) for s, own in enumerate([[5, 3, 9], [4], [7, 7], [2, 5]]) for n in own], "signature long, node long")
     links = _signature_links(nodes, WorkFolder(spark, "links"))
