@@ -6,9 +6,14 @@ Each function takes a session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.llm.byte_pairs import decode_documents, encode_documents
+from formcast.llm.centroids import cluster_vectors
 from formcast.llm.decontamination import find_contamination
 from formcast.llm.packing import pack_documents
 from formcast.llm.quality_classifier import score_quality
@@ -17,6 +22,7 @@ from formcast.llm.sharding import shard_documents
 from formcast.llm.similar import similar_documents
 from formcast.llm.toxicity import score_toxicity
 from formcast.llm.url_filter import judge_urls
+from formcast.llm.vector_codes import compress_vectors
 
 #: Host, beginning of the path, verdict.
 URL_RULES = (
@@ -82,3 +88,35 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark items found in documents, word for word or paraphrased."""
     return find_contamination(_read(spark, tables, "documents"), _read(spark, tables, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents encoded with the multilingual vocabulary and decoded again, with a digest of either result."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    read_back = decode_documents(encode_documents(_read(spark, tables, "documents"), ranks), ranks)
+    return read_back.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight clusters of the embeddings, with each one's inertia and a digest of its centroid."""
+    found, centroids = cluster_vectors(_read(spark, tables, "embeddings"))
+    inertia = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(i, inertia[i], sum(inertia.values()), _digest(x)) for i, x in enumerate(centroids) if i in inertia]
+    told = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    # One row per cluster.
+    return found.join(F.broadcast(told), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings as 16 one-byte codes, with the error per vector and per label, and a digest of the codebooks."""
+    found, codebooks = compress_vectors(_read(spark, tables, "embeddings"), carry=("label",))
+    errors = found.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()

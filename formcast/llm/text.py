@@ -90,12 +90,17 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, codes: str) -> np.ndarray:
     """Hash the bytes from each start to the next.
 
     ``codes`` tells which bytes count: "words" skips white space, "lower" also
-    takes A-Z as a-z, "lines" skips line feeds only, "bytes" skips none.
+    takes A-Z as a-z, "lines" skips line feeds only, "bytes" skips none. Each
+    place in a run has a weight of its own, however long the run is.
     """
     codes = CODES[codes][data]
     place = np.arange(len(data), dtype=np.int64)
-    place[starts[0] :] -= np.repeat(starts, np.diff(starts, append=len(data)))
+    lengths = np.diff(starts, append=len(data))
+    place[starts[0] :] -= np.repeat(starts, lengths)
     codes *= _POWER[place & (_POSITION - 1)]
+    if lengths.max() > _POSITION:
+        far = np.flatnonzero(place >= _POSITION)
+        codes[far] *= mix(place[far].astype(np.uint64) // np.uint64(_POSITION)) | np.uint64(1)
     return mix(np.add.reduceat(codes, starts))
 
 

@@ -36,15 +36,17 @@ def _character_classes() -> np.ndarray:
     return classes
 
 
-def piece_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
+def piece_starts(points: np.ndarray, first: np.ndarray, classes: np.ndarray | None = None) -> np.ndarray:
     """Where the pieces of back-to-back texts start.
 
     ``points`` are code points, ``first`` the places where non-empty texts start.
+    ``classes`` tells which code points are letters (1), numbers (2) and white
+    space (3), for tokenizers that follow another version of Unicode.
     A piece is a run of letters, numbers or other signs with at most one space
     before it, an English ending such as 's, or white space up to the character
     before the next piece.
     """
-    kind = _character_classes()[points]
+    kind = (_character_classes() if classes is None else classes)[points]
     begins = np.ones(len(points), bool)
     begins[1:] = kind[1:] != kind[:-1]
     begins[first] = True
@@ -88,7 +90,7 @@ class PieceTokenizer:
     Special tokens written out in a text are ordinary text. New pieces are
     encoded by tiktoken where the file's vocabulary can be stated as its ranks,
     which gives the same ids faster. Known pieces are kept in a hash table; when
-    it is half full, it starts afresh.
+    it is half full, it starts afresh, larger if a single block needs it.
     """
 
     def __init__(self, path: str, table_bits: int = 22):
@@ -149,9 +151,11 @@ class PieceTokenizer:
         if (missing := np.flatnonzero(slots < 0)).size:
             new, at = np.unique(hashes[missing], return_index=True)
             if len(self.first) + len(new) > self.size // 2:
-                self._forget()
                 new, missing = np.unique(hashes, return_index=True)
                 at = np.arange(len(missing))
+                while len(new) > self.size // 2:
+                    self.shift, self.size = self.shift - np.uint64(1), 2 * self.size
+                self._forget()
             ends = np.append(starts[1:], len(text))[missing[at]].tolist()
             self._learn(new, [text[a:b].decode("utf-8") for a, b in zip(starts[missing[at]].tolist(), ends, strict=True)])
             slots = self._slots(hashes)

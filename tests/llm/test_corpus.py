@@ -268,3 +268,22 @@ def test_one_per_group_tells_texts_of_one_id_apart(spark):
     rows = [(1, a), (2, a + " more"), (2, b), (2, b), (3, c), (3, None), (4, b + " more")]
     kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (3, None)])
+
+
+def test_long_runs_with_swapped_halves_differ(spark):
+    """Words and lines longer than 4,096 bytes whose halves trade places are different texts."""
+    a, b = "a" * 4096, "b" * 4096
+    rows = spark.createDataFrame([(1, a + b), (2, b + a), (3, f"{a}{b}\n{b}{a}"), (4, f"{a}{b}\n{a}{b}")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(rows).collect()} == {1: 1, 2: 2, 3: 3, 4: 4}
+    assert {r.doc_id: r.n_dup_lines for r in judge_quality(rows, spark.createDataFrame([], LABELS)).collect()} == {1: 0, 2: 0, 3: 0, 4: 1}
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    packed = pack_documents(rows, capacity=1 << 14).collect()
+    assert all(np.frombuffer(p.token_ids, "<u4").tolist()[:-1] == plain.encode(t).ids for p in packed for i, t in rows.collect() if i == p.doc_id)
+
+
+def test_piece_table_grows_with_a_text_of_many_pieces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    own, text = PieceTokenizer(path, table_bits=5), " ".join(f"w{i}x" for i in range(200))
+    for _ in range(2):
+        ids, _ = own.encode(next(blocks(pa.array([text]))))
+        assert ids.tolist() == Tokenizer.from_file(path).encode(text).ids
