@@ -92,6 +92,26 @@ STATUS_META = T.StructType(
     ]
 )
 
+SESSION_RATINGS = T.StructType(
+    [
+        T.StructField("activity_id", T.LongType()),
+        T.StructField("rpe", T.IntegerType()),
+        T.StructField("rated_at", T.TimestampType()),
+    ]
+)
+
+SPORT_LABELS = T.StructType([T.StructField("label", T.StringType()), T.StructField("discipline", T.StringType())])
+
+ARCHIVE_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("athlete_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("uploaded_at", T.TimestampType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 TABLES = {
     "athletes": ATHLETES,
     "activities": ACTIVITIES,
@@ -100,6 +120,9 @@ TABLES = {
     "checkin_submissions": CHECKIN_SUBMISSIONS,
     "reset_requests": RESET_REQUESTS,
     "status_meta": STATUS_META,
+    "session_ratings": SESSION_RATINGS,
+    "sport_labels": SPORT_LABELS,
+    "archive_files": ARCHIVE_FILES,
 }
 
 STORE_COLUMNS = [f.name for f in CHECKIN_STORE.fields]

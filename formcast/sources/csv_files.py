@@ -1,46 +1,54 @@
 """Read activity CSV files by header name.
 
-``spark.read.csv`` takes one header for all files and binds the other files
-by position, which mixes up files whose columns come in another order. So the
-files are read as text lines instead: in each file, the line naming all
-required columns is its header, and every other line is parsed against its
-own file's header by :func:`~formcast.sources.csv_exports.parse_exports`. Files
-with any column order or extra columns therefore read alike, and lines that do
-not parse come back apart with a reason.
+``spark.read.csv`` takes one header for all files and binds the other files by
+position, which mixes up files whose columns come in another order. So each file
+is read whole and its records are bound to its own header
+(:mod:`~formcast.sources.csv_records`): files with any column order or extra
+columns read alike, and quoted cells may hold anything.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formcast.sources.csv_exports import REQUIRED_COLUMNS, parse_exports, split_cells
+from formcast.sources.csv_exports import REQUIRED_COLUMNS
+from formcast.sources.csv_records import cell, csv_records, day_of, names, number_of
+
+NUMBERS = {"moving_time_s": "long", "distance_m": "long", "relative_effort": "double"}
 
 
 def read_activity_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """``(activities, rejected)`` from CSV files with a header line.
+    """``(activities, rejected)`` from CSV files with a header, each small enough for one row.
 
     ``activities`` has ``date`` (first ten characters, any time dropped),
     ``sport_type``, ``moving_time_s``, ``distance_m`` and ``relative_effort``,
     plus ``source_file``; an empty cell or ``NaN`` is NULL. Cells in double
-    quotes may hold commas, but no line breaks. A header may be repeated, as in
-    files joined end to end. ``rejected`` holds the unreadable lines with a
-    reason, whole files when no header names every required column or when
-    headers differ, so that it is unclear which one a line follows.
+    quotes may hold commas, line breaks and doubled quotes. A header may be
+    repeated, as in files joined end to end. ``rejected`` holds the unreadable
+    records (their cells as JSON) with a reason, whole files when the header lacks
+    a required column or when headers differ, so that it is unclear which one a
+    record follows.
     """
-    lines = spark.read.text(path).select(
-        F.input_file_name().alias("source_file"), F.regexp_replace("value", "\r$", "").alias("line")
-    )
-    fields, is_header = split_cells(F.col("line"), quoted=True), F.lit(True)
+    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("source_file"), "value")
+    records = csv_records(files, "value").where("cells IS NOT NULL")
+    complete, is_header, date = F.lit(True), F.lit(True), cell("date")
     for name in REQUIRED_COLUMNS:
-        is_header = is_header & F.array_contains(fields, F.lit(name))
-    headers = lines.where(is_header).groupBy("source_file").agg(
-        F.when(F.min("line") == F.max("line"), F.min("line")).otherwise("").alias("line")
+        complete = complete & names(name)
+        is_header = is_header & F.array_contains("cells", F.lit(name))
+    differs = F.max(is_header & (F.col("cells") != F.col("header"))).over(Window.partitionBy("source_file"))
+    records = records.withColumns({"differs": differs, "is_header": is_header}).where("NOT is_header")
+    day, readable = day_of(F.substring(date, 1, 10)), F.lit(True)
+    for name, to in NUMBERS.items():
+        readable = readable & (cell(name).isNull() | number_of(cell(name), to).isNotNull())
+    reason = (
+        F.when(~complete | F.col("differs"), "missing_column")
+        .when(F.size("cells") != F.size("header"), "field_count")
+        .when(date.isNotNull() & day.isNull(), "bad_date")
+        .when(~readable, "bad_number")
     )
-    exports = headers.withColumn("line_no", F.lit(1)).unionByName(lines.where(~is_header).withColumn("line_no", F.lit(2)))
-    exports = exports.select(
-        F.xxhash64("source_file").alias("export_id"), F.lit(None).cast("long").alias("athlete_id"), "line_no", "line", "source_file"
+    numbers = [number_of(cell(name), to).alias(name) for name, to in NUMBERS.items()]
+    checked = records.select(
+        day.alias("date"), cell("sport_type").alias("sport_type"), *numbers, "source_file", F.to_json("cells").alias("record"), reason.alias("reason")
     )
-    activities, rejected = parse_exports(exports, carry=("source_file",), quoted=True)
-    keep = ["date", "sport_type", "moving_time_s", "distance_m", "relative_effort", "source_file"]
-    return activities.select(*keep), rejected.select("source_file", "line", "reason")
+    return checked.where("reason IS NULL").drop("record", "reason"), checked.where("reason IS NOT NULL").select("source_file", "record", "reason")

@@ -81,7 +81,7 @@ def test_csv_files_with_quotes_and_repeated_headers(spark, scratch_dir):
     header = "date,title,sport_type,moving_time_s,distance_m,relative_effort\n"
     with open(f"{scratch_dir}/joined.csv", "w") as f:
         f.write(header + '2024-05-01,"Hills, then ""flat""",Run,3600,10000,55\n')
-        f.write(header + '2024-05-02,Easy,"Ride, indoor",1800,,NaN\n2024-05-03,,NaN,60,,1\n')
+        f.write(header + '2024-05-02,"Easy\nand ""slow""","Ride, indoor",1800,,NaN\n2024-05-03,,NaN,60,,1\n')
     with open(f"{scratch_dir}/mixed.csv", "w") as f:
         f.write(header + "2024-05-01,Easy,Run,1,2,3\n" + "sport_type,date,moving_time_s,distance_m,relative_effort\n")
     acts, rejected = read_activity_csv(spark, f"{scratch_dir}/*.csv")
