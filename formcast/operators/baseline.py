@@ -16,6 +16,7 @@ def add_baseline_zscores(
     cfg: ModelConfig = DEFAULT_CONFIG,
     components: Sequence[str] = COMPONENTS,
     key: str = "athlete_id",
+    observed: str = "true",
 ) -> DataFrame:
     """Add ``z_<component>``: each answer against the athlete's previous rows.
 
@@ -25,6 +26,9 @@ def add_baseline_zscores(
     values z is NULL; when all of them are equal z is 0, even for a NULL answer;
     otherwise z = (x - mean) / sample sd, NULL for a NULL answer.
 
+    ``observed`` is a SQL condition on the rows whose values count towards the
+    minimum; the values of all rows enter mean and deviation.
+
     All components share one window specification, so Spark computes them in
     a single pass over each athlete's sorted rows.
     """
@@ -35,7 +39,7 @@ def add_baseline_zscores(
             continue
         x = nan_to_null_sql(f"CAST(`{c}` AS DOUBLE)")
         zs.append(
-            f"CASE WHEN count({x}) {w} < {cfg.baseline_min_values} THEN CAST(NULL AS DOUBLE) "
+            f"CASE WHEN count({x if observed == 'true' else f'CASE WHEN {observed} THEN {x} END'}) {w} < {cfg.baseline_min_values} THEN CAST(NULL AS DOUBLE) "
             f"WHEN max({x}) {w} = min({x}) {w} THEN 0.0D "
             f"ELSE ({x} - avg({x}) {w}) / stddev_samp({x}) {w} END AS `z_{c}`"
         )

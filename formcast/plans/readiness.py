@@ -22,6 +22,8 @@ from formcast.config import COMPONENTS, DEFAULT_CONFIG, ModelConfig
 from formcast.functions.numeric import clip_sql, lit_sql, nan_to_null, round_tenth, round_tenth_sql
 from formcast.functions.scoring import cold_start_score, cold_start_score_sql, load_adjustment_sql, status_sql
 from formcast.operators.baseline import add_baseline_zscores, composite_z, composite_z_sql
+from formcast.operators.imputation import fill_skipped_days
+from formcast.operators.known import acwr_seen
 from formcast.operators.lookup import same_day_lookup
 from formcast.plans.load import load_series
 from formcast.schemas import CHECKIN_STORE, STORE_COLUMNS
@@ -38,7 +40,7 @@ WITH_LOAD_COLUMNS = STORE_COLUMNS + Z_COLUMNS + [
 ]
 
 
-def score_checkins(checkins: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def score_checkins(checkins: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, observed: str = "true") -> DataFrame:
     """Score every check-in row.
 
     Adds the ``z_*`` columns, ``readiness`` (0-100, one decimal), ``status``
@@ -46,11 +48,13 @@ def score_checkins(checkins: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Da
     mode), and the helper columns ``n_z``, ``composite_z``,
     ``cold_start_score`` and ``raw_score`` (before clipping and rounding).
     An answer whose column is absent counts as never given, so the others
-    alone decide the score; the column is added with nulls.
+    alone decide the score; the column is added with nulls. ``observed`` tells
+    which rows count towards a baseline's minimum (see
+    :func:`~formcast.operators.baseline.add_baseline_zscores`).
     """
     absent = {c: F.lit(None).cast(CHECKIN_STORE[c].dataType) for c in COMPONENTS if c not in checkins.columns}
     rows = checkins.withColumns(absent).withColumn("sleep_hours", nan_to_null("sleep_hours"))
-    z = add_baseline_zscores(rows, cfg)
+    z = add_baseline_zscores(rows, cfg, observed=observed)
     mean_z, n_z = composite_z_sql(cfg)
     parts = z.selectExpr(
         "*",
@@ -165,3 +169,44 @@ def acwr_lookup(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFI
     store = read_checkin_store(spark, root).select("athlete_id", "date")
     series = load_series(read_activities(spark, root), cfg)
     return same_day_lookup(store, series, ["acwr"])
+
+
+def compared_with_seen(scored: DataFrame, seen: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add to load-adjusted scores what the athlete saw: score and status by the ratio known at check-in.
+
+    ``seen`` has ``acwr_seen`` per athlete and day. ``restated`` tells whether
+    score or status have changed since.
+    """
+    rows = same_day_lookup(scored, seen, ["acwr_seen"])
+    rows = rows.selectExpr("*", f"{round_tenth_sql(load_adjustment_sql('readiness_base', 'acwr_seen', cfg))} AS readiness_seen")
+    rows = rows.selectExpr("*", f"{status_sql('readiness_seen', cfg)} AS status_seen")
+    return rows.selectExpr("*", "NOT (readiness <=> readiness_seen AND status <=> status_seen) AS restated")
+
+
+def readiness_as_seen(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each check-in's score when it was made and today, as late uploads of activities change past ratios."""
+    store, activities = read_checkin_store(spark, root), read_activities(spark, root)
+    compared = compared_with_seen(scored_with_load(store, activities, cfg), acwr_seen(store, activities, cfg), cfg)
+    return compared.select("athlete_id", "date", "acwr_seen", "readiness_seen", "status_seen", "readiness", "status", "restated")
+
+
+def scored_days(checkins: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Scores over every calendar day, skipped ones filled with imputed answers (see ``fill_skipped_days``).
+
+    A baseline is then the previous 28 days. At least 7 of its values must be
+    given, not imputed. Imputed days have no score themselves.
+    """
+    scored = score_checkins(fill_skipped_days(checkins), cfg, observed="NOT imputed")
+    return scored.withColumns(
+        {
+            "readiness": F.when(~F.col("imputed"), F.col("readiness")),
+            "status": F.when(F.col("imputed"), "unknown").otherwise(F.col("status")),
+            "baseline_building": ~F.col("imputed") & F.col("baseline_building"),
+        }
+    )
+
+
+def readiness_imputed(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each athlete's calendar with scores against the previous 28 days, skipped days imputed."""
+    columns = ["athlete_id", "date", "imputed", *COMPONENTS, "readiness", "status", "baseline_building"]
+    return scored_days(read_checkin_store(spark, root), cfg).select(*columns)
