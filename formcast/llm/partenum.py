@@ -2,11 +2,17 @@
 
 Sets are compared within bands of sizes. For a pair of sets in a band, the
 Jaccard threshold bounds how many elements can differ (the Hamming distance
-``k``). The feature domain is cut into first-level partitions, so many that at
-least one of them holds at most one differing element, and each of those into
-three cells. Leaving out one cell at a time enumerates the subsets of cells,
-and the subset without the differing cell is equal in both sets. Its hash is
-the signature that the pair shares; no qualifying pair is ever missed.
+``k``). The feature domain is cut into more partitions than that, so some hold the
+same elements in both sets; subsets of partitions are enumerated, and the hash of
+one in which nothing differs is a signature that the pair shares. Subsets are
+pairs of partitions where few elements can differ, and single ones else, which
+gives the fewest signatures.
+
+Partitions with few elements are alike in many sets and would link much that has
+little in common. So there are more partitions than needed, and each set leaves
+out as many of the weakest, by an order that depends on their content alone. Of
+the partitions that a pair shares, the strongest is then kept by both, so no
+qualifying pair is ever missed.
 """
 
 from __future__ import annotations
@@ -18,8 +24,10 @@ import numpy as np
 
 from formcast.llm.text import mix
 
-CELLS = 3
-SPARE = 3
+#: Up to this many differing elements, pairs of partitions are enumerated.
+FEW = 4
+#: Partitions beyond those needed, as a share of the elements that may differ.
+SPARE = 0.6
 
 
 @lru_cache(maxsize=8)
@@ -27,7 +35,7 @@ def band_ends(percent: int) -> list[int]:
     """Largest set size of each band; similar sets lie in one band or two neighbours."""
     ends, low = [], 1
     while low < 2**40:
-        ends.append(max(low, 100 * low // percent))
+        ends.append(max(low, 100 * 100 * low // percent**2))
         low = ends[-1] + 1
     return ends
 
@@ -35,11 +43,10 @@ def band_ends(percent: int) -> list[int]:
 def signatures(own: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set of hashed features for Jaccard >= percent / 100.
 
-    A set joins the comparisons of its own band and of the band below. Sets so
-    small that only equal ones qualify get no signature: equal sets are to be
-    merged beforehand. A subset without any element says little, so it is left
-    out where the spare partitions guarantee another shared signature. The lowest
-    bit of a signature is that of the lower band of its comparison.
+    A set joins the comparisons of its own band and, if a similar set can be that
+    small, of the band below. Sets so small that only equal ones qualify get no
+    signature: equal sets are to be merged beforehand. The lowest bit of a
+    signature is that of the lower band of its comparison.
     """
     if not len(own):
         return np.zeros(0, np.uint64)
@@ -47,21 +54,23 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
     band = bisect.bisect_left(ends, len(own))
     found = []
     for group in (band - 1, band):
-        differing = (100 - percent) * ends[group] // percent if group >= 0 else 0
+        if group < 0 or 100 * ends[group] < percent * len(own):
+            continue
+        differing = (100 - percent) * ends[group] // percent
         if not differing:
             continue
-        parts = differing // 2 + 1
-        spare = SPARE if parts > SPARE else 0
-        parts += spare
+        few = differing <= FEW
+        spare = 0 if few else int(SPARE * differing) + 1
+        parts = differing + (2 if few else 1) + spare
         spread = mix(own + np.uint64(group + 1))
-        cell = (spread >> np.uint64(32)).astype(np.int64) * (parts * CELLS) >> 32
-        sums = np.zeros(parts * CELLS, np.uint64)
-        np.add.at(sums, cell, spread)
-        sums = sums.reshape(parts, CELLS)
-        subsets = sums.sum(axis=1, dtype=np.uint64)[:, None] - sums
-        empty = subsets == 0
-        skip = int(empty.any(axis=1).sum()) <= spare
-        tags = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS) * np.uint64(1000003) + np.uint64(group)
-        hashed = mix(subsets + mix(tags)) & ~np.uint64(1) | np.uint64(group & 1)
-        found.append(hashed[~empty] if skip else hashed.ravel())
+        part = (spread >> np.uint64(32)).astype(np.int64) * parts >> 32
+        sums = np.zeros(parts, np.uint64)
+        np.add.at(sums, part, spread)
+        hashed = mix(sums + np.arange(1, parts + 1, dtype=np.uint64) * np.uint64(1000003))
+        if few:
+            a, b = np.triu_indices(parts, 1)
+            hashed = mix(hashed[a] * np.uint64(3) + hashed[b])
+        else:
+            hashed = hashed[np.lexsort((hashed, np.bincount(part, minlength=parts)))[spare:]]
+        found.append(mix(hashed + np.uint64(group)) & ~np.uint64(1) | np.uint64(group & 1))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)

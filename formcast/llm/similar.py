@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from formcast.llm.graph import connected_components
 from formcast.llm.partenum import band_ends, signatures
 from formcast.llm.text import blocks, find_words, mix, shingle_sets
-from formcast.llm.work import WorkFolder, small_side
+from formcast.llm.work import WorkFolder, split_by_keys
 
 BLOCK_SHINGLES = 1_000_000
 
@@ -74,18 +74,17 @@ def _signed(rows: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
-    """Class and shingle set (sorted unsigned 64-bit values as bytes) of each text."""
+    """Replace ``text``, the last column, by the text's shingle set (sorted unsigned 64-bit values as bytes)."""
+    names = texts.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                sets = [s for s in shingle_sets(find_words(block, lower=True), width) if len(s)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["class", "shingles"],
-                )
+            for block in blocks(batch.column(len(names))):
+                sets = [s.tobytes() for s in shingle_sets(find_words(block, lower=True), width)]
+                kept = [batch.column(i).slice(block.first, len(block)) for i in range(len(names))]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(sets, pa.binary())], names=[*names, "shingles"])
 
-    return texts.mapInArrow(run, "class long, shingles binary")
+    return texts.mapInArrow(run, texts.drop("text").schema.add("shingles", "binary"))
 
 
 def linked_pairs(names: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -125,15 +124,18 @@ def linked_pairs(names: np.ndarray, sets: list[np.ndarray], side: np.ndarray, pe
     return links
 
 
-def _signature_links(nodes: DataFrame, work: WorkFolder) -> DataFrame:
+def _signature_links(nodes: DataFrame) -> DataFrame:
     """Link all nodes of a signature with the least one.
 
-    That is a partial aggregate and comes back by a join, so a signature that
-    very many texts share is never gathered in one task.
+    Rows are dealt by signature once, and that exchange serves both the least node
+    and the join that brings it back. Either streams its rows, so a signature that
+    very many texts share is never held in memory; and as each text has hundreds
+    of signatures, one of them is never more than a small share of all rows.
     """
-    least = nodes.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-    least = work.save(least.where("least != most").select("signature", "least"))
-    return nodes.join(small_side(least), "signature").where("node != least").select("node", "least")
+    dealt = nodes.repartition("signature")
+    least = dealt.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    least = least.where("least != most").select("signature", "least")
+    return dealt.join(least.hint("shuffle_hash"), "signature").where("node != least").select("node", "least")
 
 
 def _candidate_groups(signed: DataFrame, classes: DataFrame, work: WorkFolder) -> DataFrame:
@@ -142,7 +144,7 @@ def _candidate_groups(signed: DataFrame, classes: DataFrame, work: WorkFolder) -
     nodes = signed.select("class", "band", F.explode("signatures").alias("signature")).select(
         "signature", F.xxhash64("class", of_band).alias("node")
     )
-    groups = connected_components(_signature_links(nodes, work), work)
+    groups = connected_components(_signature_links(nodes), work)
     return (
         classes.withColumn("group", F.explode(F.array(F.col("band") - 1, F.col("band"))))
         .withColumn("node", F.xxhash64("class", "group"))
@@ -204,15 +206,14 @@ def _grouped_rows(documents: DataFrame, width: int, percent: int, block_shingles
 
     members = work.save(_candidate_groups(signed, classes, work))
     cuts = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("n_blocks"))
-    texts = rows.join(small_side(members.select("row")), "row", "leftsemi").select("text")
-    dealt = (
-        members.join(cuts, "component")
-        .withColumn("block", F.pmod(F.xxhash64("class"), "n_blocks"))
-        .withColumn("other", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
-        .select("class", "component", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+    _, texts = split_by_keys(rows.select("row", "text"), "row", members.select("row"))
+    dealt = members.join(cuts, "component").withColumn("block", F.pmod(F.xxhash64("class"), "n_blocks"))
+    # Texts meet their groups first and become sets after that, as sets take more room in a shuffle.
+    sets = _sets(dealt.join(texts, "row").select("class", "component", "block", "n_blocks", "text"), width)
+    sets = sets.withColumn("other", F.explode(F.expr("sequence(0L, n_blocks - 1)"))).select(
+        "class", "component", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "shingles"
     )
-    # The sets are only shuffled once, to their pairs of blocks.
-    links = _links(_sets(texts, width).join(small_side(work.save(dealt)), "class"), percent)
+    links = _links(sets, percent)
 
     linked = connected_components(links, work).withColumnRenamed("node", "class")
     linked = linked.join(classes.select("class", "least_id"), "class")
@@ -237,12 +238,14 @@ def one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     rows = _grouped_rows(documents.select("doc_id", "text"), width, percent).where("doc_id is not null")
     rows = work.save(rows.groupBy("group", "doc_id", "row").agg(F.count("*").alias("copies")))
     own = F.struct("doc_id", "row")
-    least = work.save(rows.groupBy("group").agg(F.min(own).alias("stays"), F.count("*").alias("n")).where("n > 1").select("group", "stays"))
-    marks = rows.join(small_side(least), "group", "left").select("doc_id", "row", "copies", F.coalesce(own != F.col("stays"), F.lit(False)).alias("away"))
+    least = rows.groupBy("group").agg(F.min(own).alias("stays"), F.count("*").alias("n")).where("n > 1").select("group", "stays")
+    marks = rows.join(least, "group", "left").select("doc_id", "row", "copies", F.coalesce(own != F.col("stays"), F.lit(False)).alias("away"))
     marks = work.save(marks.where("away OR copies > 1"))
     # As one column, so that no column of the documents clashes with the marks.
     whole = documents.select(F.struct("*").alias("document"), _row_key("doc_id", "text").alias("key"))
+    others, maybe = split_by_keys(whole, "key", marks.select("row"))
     same = (F.col("document.doc_id") == F.col("doc_id")) & (F.col("key") == F.col("row"))
-    marked = whole.join(small_side(marks), same, "left").where("away IS NULL OR NOT away")
+    marked = maybe.join(marks, same, "left").where("away IS NULL OR NOT away")
     repeated = marked.where("copies > 1").dropDuplicates(["doc_id", "row"])
-    return marked.where("copies IS NULL OR copies = 1").unionByName(repeated).select("document.*")
+    once = marked.where("copies IS NULL OR copies = 1")
+    return others.select("document.*").unionByName(once.select("document.*")).unionByName(repeated.select("document.*"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.llm.url_filter import bloom_blocks, may_contain
 from formcast.sources.fs import new_work_dir
 
 
@@ -28,10 +31,18 @@ class WorkFolder:
         return self.spark.read.schema(frame.schema).parquet(path)
 
 
-def small_side(saved: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
-    """The side of a join that is broadcast if it has at most ``most_rows`` rows of a few numbers.
+def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(others, maybe)``: rows whose ``key`` isn't among ``keys`` for certain, and all the rest.
 
-    Texts on the other side then stay where they are. A larger side is joined as
-    Spark sees fit. ``saved`` is counted, so it should be a saved table.
+    Both are columns of 64-bit hashes without nulls; ``keys`` has only this one.
+    A Bloom filter of at most 8 MB tells, so rows that a following join would
+    leave alone aren't shuffled for it. With more keys than it suits, more rows
+    are "maybe", never fewer.
     """
-    return F.broadcast(saved) if saved.count() <= most_rows else saved
+    blocks = rows.sparkSession.sparkContext.broadcast(bloom_blocks(keys.toDF("key")))
+
+    @F.pandas_udf("boolean")
+    def listed(values: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(blocks.value, values.to_numpy(np.int64)))
+
+    return rows.where(~listed(key)), rows.where(listed(key))

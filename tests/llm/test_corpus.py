@@ -22,6 +22,7 @@ from formcast.llm import queries
 from formcast.llm.chat import example_digests, format_conversations
 from formcast.llm.decontamination import BITS, common_subsequence, drop_contaminated, find_contamination, word_frequencies
 from formcast.llm.packing import pack_documents
+from formcast.llm.partenum import signatures
 from formcast.llm.quality_classifier import keep_good, score_quality
 from formcast.llm.quality_rules import judge_quality, keep_by_rules
 from formcast.llm.sharding import shard_documents
@@ -31,7 +32,6 @@ from formcast.llm.tokens import PieceTokenizer
 from formcast.llm.toxicity import score_toxicity
 from formcast.llm.url_filter import judge_urls
 from formcast.llm.warc import plain_text, warc_derivatives
-from formcast.llm.work import WorkFolder
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, shard string, score string, _rows int"
@@ -221,7 +221,7 @@ def test_word_frequencies_cover_all_passages(odd_documents):
     expected, n = Counter(), 0
     for r in odd_documents.collect():
         words = (find_words(next(blocks(pa.array([r.text], pa.string()))), lower=True).hashes >> np.uint64(64 - BITS)).tolist()
-        passages = [words[i : i + 32] for i in range(0, max(len(words) - 31, 1), 32)] if words else []
+        passages = [words[i : i + 32] for i in range(0, len(words), 32)]
         expected.update(w for p in passages for w in set(p))
         n += len(passages)
     found = word_frequencies(odd_documents)
@@ -240,11 +240,28 @@ def test_paraphrased_items_are_found(spark):
     assert len(found & {(i, i % 20) for i in range(200)}) >= 190 and all(d % 20 == i for d, i in found)
 
 
+@pytest.mark.parametrize(("percent", "sizes"), [(80, (4, 7, 16, 40, 300)), (90, (10, 25, 90, 700)), (50, (2, 9, 60))])
+def test_similar_sets_share_a_signature(percent, sizes):
+    """Pairs that are just similar enough, with elements taken away, added or exchanged."""
+    rng = np.random.default_rng(percent)
+    fresh = lambda n: rng.integers(1, 2**63, n).astype(np.uint64)
+    for size in sizes:
+        for _ in range(150):
+            common = fresh(size)
+            most = size * (100 - percent) // percent
+            left = int(rng.integers(0, most + 1))
+            a, b = np.append(common, fresh(left)), np.append(common, fresh(most - left))
+            assert 100 * size >= percent * (size + most)
+            assert not most or np.intersect1d(signatures(np.sort(a), percent), signatures(np.sort(b), percent)).size
+
+
 def test_shared_signatures_are_not_gathered(spark):
     nodes = spark.createDataFrame([(s, n) for s, own in enumerate([[5, 3, 9], [4], [7, 7], [2, 5]]) for n in own], "signature long, node long")
-    links = _signature_links(nodes, WorkFolder(spark, "links"))
+    nodes = nodes.select("signature", F.coalesce("node", F.lit(0)).alias("node"))
+    links = _signature_links(nodes)
     assert sorted(map(tuple, links.collect())) == [(5, 2), (5, 3), (9, 3)]
-    assert "Window" not in links._jdf.queryExecution().toString()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "ReusedExchange" in plan and "SortMergeJoin" not in plan
 
 
 def test_listed_urls_fit_in_canonical_form(spark):
