@@ -93,7 +93,7 @@ class PieceTokenizer:
     it is half full, it starts afresh, larger if a single block needs it.
     """
 
-    def __init__(self, path: str, table_bits: int = 22):
+    def __init__(self, path: str, table_bits: int = 20):
         self.shift, self.size = np.uint64(64 - table_bits), 1 << table_bits
         if ranks := _byte_ranks(path):
             encoding = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})

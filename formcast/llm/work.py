@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm.url_filter import bloom_blocks, may_contain
 from formcast.sources.fs import new_work_dir
 
 
@@ -31,18 +28,20 @@ class WorkFolder:
         return self.spark.read.schema(frame.schema).parquet(path)
 
 
-def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(rows: DataFrame, key: str, keys: DataFrame, most: int = 1 << 18) -> tuple[DataFrame, DataFrame]:
     """``(others, maybe)``: rows whose ``key`` isn't among ``keys`` for certain, and all the rest.
 
     Both are columns of 64-bit hashes without nulls; ``keys`` has only this one.
-    A Bloom filter of at most 8 MB tells, so rows that a following join would
-    leave alone aren't shuffled for it. With more keys than it suits, more rows
-    are "maybe", never fewer.
+    A Bloom filter tells, so rows that a following join would leave alone aren't
+    shuffled for it. The filter is a table of at most ``most`` blocks of 64 bits
+    (some 10 MB), which is broadcast. With more keys than it suits, more rows are
+    "maybe", never fewer.
     """
-    blocks = rows.sparkSession.sparkContext.broadcast(bloom_blocks(keys.toDF("key")))
+    size = min(most, 1 << max(6, (keys.count() // 4).bit_length()))
 
-    @F.pandas_udf("boolean")
-    def listed(values: pd.Series) -> pd.Series:
-        return pd.Series(may_contain(blocks.value, values.to_numpy(np.int64)))
+    def bits(name: str) -> Column:
+        return F.expr(" | ".join(f"shiftleft(1L, cast(shiftrightunsigned(`{name}`, {20 + 6 * i}) & 63L AS int))" for i in range(6)))
 
-    return rows.where(~listed(key)), rows.where(listed(key))
+    blocks = keys.toDF("_listed").groupBy(F.pmod("_listed", F.lit(size)).alias("_block")).agg(F.bit_or(bits("_listed")).alias("_mask"))
+    hit = (F.pmod(F.col(key), F.lit(size)) == F.col("_block")) & (bits(key).bitwiseAND(F.col("_mask")) == bits(key))
+    return rows.join(F.broadcast(blocks), hit, "left_anti"), rows.join(F.broadcast(blocks), hit, "left_semi")

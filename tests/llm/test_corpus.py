@@ -32,6 +32,7 @@ from formcast.llm.tokens import PieceTokenizer
 from formcast.llm.toxicity import score_toxicity
 from formcast.llm.url_filter import judge_urls
 from formcast.llm.warc import plain_text, warc_derivatives
+from formcast.llm.work import split_by_keys
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, shard string, score string, _rows int"
@@ -304,3 +305,12 @@ def test_piece_table_grows_with_a_text_of_many_pieces():
     for _ in range(2):
         ids, _ = own.encode(next(blocks(pa.array([text]))))
         assert ids.tolist() == Tokenizer.from_file(path).encode(text).ids
+
+
+def test_rows_are_split_without_losing_any(spark):
+    rows = spark.range(5000).select("id", F.xxhash64("id").alias("key"))
+    listed = rows.where("id % 7 = 0").select("key")
+    for most in (4, 1 << 18):
+        others, maybe = split_by_keys(rows, "key", listed, most)
+        assert others.count() + maybe.count() == 5000 and maybe.where("id % 7 = 0").count() == listed.count()
+    assert maybe.count() < 1.2 * listed.count() and split_by_keys(rows, "key", listed.limit(0))[1].count() == 0
