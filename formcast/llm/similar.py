@@ -73,20 +73,6 @@ def _signed(rows: DataFrame, width: int, percent: int) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def _sets(texts: DataFrame, width: int) -> DataFrame:
-    """Replace ``text``, the last column, by the text's shingle set (sorted unsigned 64-bit values as bytes)."""
-    names = texts.columns[:-1]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column(len(names))):
-                sets = [s.tobytes() for s in shingle_sets(find_words(block, lower=True), width)]
-                kept = [batch.column(i).slice(block.first, len(block)) for i in range(len(names))]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(sets, pa.binary())], names=[*names, "shingles"])
-
-    return texts.mapInArrow(run, texts.drop("text").schema.add("shingles", "binary"))
-
-
 def linked_pairs(names: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join all sets with Jaccard >= percent / 100 into their components.
 
@@ -153,13 +139,13 @@ def _candidate_groups(signed: DataFrame, classes: DataFrame, work: WorkFolder) -
     )
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """Compare the members of each (group, left, right) pair of blocks."""
+def _links(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare the texts of each (group, left, right) pair of blocks."""
 
     def run(table: pa.Table) -> pa.Table:
         names, first = np.unique(table.column("class").to_numpy(), return_index=True)
-        shingles, block = table.column("shingles"), table.column("block").to_numpy()[first]
-        sets = [np.frombuffer(shingles[int(i)].as_buffer(), np.uint64) for i in first]
+        own, block = table.take(pa.array(first)), table.column("block").to_numpy()[first]
+        sets = [s for part in blocks(own.column("text")) for s in shingle_sets(find_words(part, lower=True), width)]
         left = table.column("left")[0].as_py()
         links = linked_pairs(names, sets, (block != left).astype(np.int8), percent) if len(sets) > 1 else []
         return pa.table([pa.array([x[0] for x in links], pa.int64()), pa.array([x[1] for x in links], pa.int64())], names=["a", "b"])
@@ -208,12 +194,12 @@ def _grouped_rows(documents: DataFrame, width: int, percent: int, block_shingles
     cuts = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("n_blocks"))
     _, texts = split_by_keys(rows.select("row", "text"), "row", members.select("row"))
     dealt = members.join(cuts, "component").withColumn("block", F.pmod(F.xxhash64("class"), "n_blocks"))
-    # Texts meet their groups first and become sets after that, as sets take more room in a shuffle.
-    sets = _sets(dealt.join(texts, "row").select("class", "component", "block", "n_blocks", "text"), width)
-    sets = sets.withColumn("other", F.explode(F.expr("sequence(0L, n_blocks - 1)"))).select(
-        "class", "component", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "shingles"
-    )
-    links = _links(sets, percent)
+    # Texts are shuffled, not their sets, which take three times the room. Both sides grow with the
+    # documents, so they are never broadcast, and repeated rows meet their group once.
+    texts = texts.groupBy("row").agg(F.first("text").alias("text"))
+    dealt = dealt.hint("merge").join(texts, "row").withColumn("other", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
+    sides = F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
+    links = _links(dealt.select("class", "component", "block", *sides, "text"), width, percent)
 
     linked = connected_components(links, work).withColumnRenamed("node", "class")
     linked = linked.join(classes.select("class", "least_id"), "class")
@@ -245,7 +231,7 @@ def one_per_group(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     whole = documents.select(F.struct("*").alias("document"), _row_key("doc_id", "text").alias("key"))
     others, maybe = split_by_keys(whole, "key", marks.select("row"))
     same = (F.col("document.doc_id") == F.col("doc_id")) & (F.col("key") == F.col("row"))
-    marked = maybe.join(marks, same, "left").where("away IS NULL OR NOT away")
+    marked = maybe.join(marks.hint("merge"), same, "left").where("away IS NULL OR NOT away")
     repeated = marked.where("copies > 1").dropDuplicates(["doc_id", "row"])
     once = marked.where("copies IS NULL OR copies = 1")
     return others.select("document.*").unionByName(once.select("document.*")).unionByName(repeated.select("document.*"))
