@@ -9,10 +9,11 @@ exactly-once delta log (:class:`~formcast.streaming.log.BatchLog`).
 * :func:`activity_stream_daily_load` reads the daily effort sums off the log:
   a re-upload replaces its earlier version's contribution, and an upload
   months late updates its own day.
-* :func:`training_load_stream` keeps a versioned load-series table: every
-  micro-batch recomputes the series of the athletes it touched only (a late
+* :func:`training_load_stream` keeps a load-series table
+  (:class:`~formcast.streaming.athletes.AthleteTable`): every micro-batch
+  recomputes and writes the series of the athletes it touched only (a late
   upload changes its day and every later day, and can extend the calendar at
-  either end) and carries the other athletes' rows over unchanged.
+  either end).
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from formcast.plans.load import SERIES_COLUMNS, series_from_daily
 from formcast.sources import fs
 from formcast.sources.snapshots import SnapshotTable
 from formcast.sources.tables import table_path
+from formcast.streaming.athletes import AthleteTable
 from formcast.streaming.log import BatchLog, read_stream, run_available
 
 VERSION_SCHEMA = T.StructType(
@@ -102,7 +104,8 @@ class ActivityStream:
         def apply(changed: DataFrame, batch_id: int) -> None:
             self.versions.write(changed, batch_id)
             if on_batch is not None:
-                on_batch(changed, batch_id)
+                # Read back, so that the stateful aggregation runs once per batch.
+                on_batch(self.versions.read(batch_id, after=batch_id - 1), batch_id)
 
         run_available(
             latest_versions(stream).writeStream.outputMode("update").foreachBatch(apply),
@@ -150,29 +153,19 @@ def activity_stream_daily_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 class LoadSeriesStream:
-    """A versioned load-series table kept current by an activity stream."""
+    """A load-series table kept current by an activity stream."""
 
     def __init__(self, spark: SparkSession, work_root: str, cfg: ModelConfig = DEFAULT_CONFIG):
         self.activities = ActivityStream(spark, f"{work_root.rstrip('/')}/activities")
-        self.series = SnapshotTable(spark, f"{work_root.rstrip('/')}/series", SERIES_SCHEMA)
+        self.series = AthleteTable(spark, f"{work_root.rstrip('/')}/series", SERIES_SCHEMA)
         self.cfg = cfg
 
     def _rewrite(self, changed: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        if target in self.series.versions():
-            return
         touched = self.activities.owners(changed, batch_id)
         acts = counted(self.activities.current(batch_id)).join(touched, "athlete_id", "left_semi")
         daily = daily_effort(acts).select("athlete_id", "date", "load")
         fresh = series_from_daily(fill_calendar(daily, {"load": 0.0}), self.cfg).select(*SERIES_COLUMNS)
-        if batch_id and batch_id not in self.series.versions():
-            raise RuntimeError(f"version {batch_id} of the load series is missing; restore it before going on")
-        previous = self.series.read(batch_id) if batch_id else None
-        if previous is None:
-            kept = self.series.spark.createDataFrame([], SERIES_SCHEMA)
-        else:
-            kept = previous.join(touched, "athlete_id", "left_anti")
-        self.series.write(kept.unionByName(fresh), version=target)
+        self.series.write(touched, fresh, batch_id)
 
     def process(self, source: str, max_files_per_trigger: int | None = None) -> None:
         self.activities.process(source, on_batch=self._rewrite, max_files_per_trigger=max_files_per_trigger)
@@ -180,6 +173,11 @@ class LoadSeriesStream:
     def current(self) -> DataFrame:
         return self.series.read()
 
+    def compact(self) -> None:
+        """Fold the activity versions and the series into snapshots, from which later reads start."""
+        self.activities.compact()
+        self.series.compact()
+
 
 def training_load_stream(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The load series after streaming every activity upload."""

@@ -52,16 +52,20 @@ class BatchLog:
         out.write.mode("errorifexists").parquet(f"{self.root}/{_PREFIX}{batch_id:010d}-{uuid.uuid4().hex[:8]}")
         return True
 
+    def paths(self, upto: int | None = None, after: int | None = None) -> list[str]:
+        """Folders of the completed batches up to ``upto`` and after ``after``, when given."""
+        return [
+            p
+            for b, p in sorted(self._complete().items())
+            if (upto is None or b <= upto) and (after is None or b > after)
+        ]
+
     def read(self, upto: int | None = None, after: int | None = None) -> DataFrame:
         """Completed batches' rows, up to batch ``upto`` and after batch ``after`` when given.
 
         Before the first batch the result is an empty typed frame.
         """
-        paths = [
-            p
-            for b, p in sorted(self._complete().items())
-            if (upto is None or b <= upto) and (after is None or b > after)
-        ]
+        paths = self.paths(upto, after)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -3,9 +3,8 @@
 A score depends on the athlete's earlier check-ins (the baseline) and on the
 same day's workload ratio, which depends on all earlier activities. So a late
 or corrected check-in, or a late activity, changes its own athlete's scores and
-no one else's. Both jobs here therefore rescore *touched athletes only* and
-carry every other athlete's scored rows over unchanged, into a new version of
-a :class:`~formcast.sources.SnapshotTable`.
+no one else's. Both jobs here therefore rescore and write *touched athletes
+only*, into an :class:`~formcast.streaming.athletes.AthleteTable`.
 
 * :func:`readiness_stream` unions the submission and activity streams; each
   micro-batch appends its rows to exactly-once logs and rescores the athletes
@@ -13,8 +12,7 @@ a :class:`~formcast.sources.SnapshotTable`.
 * :func:`rescore_touched_athletes` is the nightly batch form: merge the new
   submissions into the store, then rescore the athletes that had one.
 
-Both are restartable: a version that already completed is never written
-again, and every version is derived from the previous one.
+Both are restartable: a batch that already completed is never written again.
 """
 
 from __future__ import annotations
@@ -31,6 +29,7 @@ from formcast.plans.readiness import scored_with_load
 from formcast.sources import fs
 from formcast.sources.snapshots import SnapshotTable
 from formcast.sources.tables import read_activities, read_checkin_store, read_submissions, table_path
+from formcast.streaming.athletes import AthleteTable
 from formcast.streaming.log import BatchLog, read_stream, run_available
 
 SCORED_COLUMNS = ["athlete_id", "date", "readiness_base", "acwr", "readiness", "status", "baseline_building"]
@@ -62,16 +61,6 @@ def score_athletes(store: DataFrame, activities: DataFrame, athletes: DataFrame
     return scored_with_load(store, activities, cfg).select(*SCORED_COLUMNS)
 
 
-def rewrite_touched(
-    scored: SnapshotTable, previous: int, target: int, touched: DataFrame, fresh: DataFrame
-) -> int:
-    """Write version ``target``: ``previous`` without the touched athletes, plus their fresh rows."""
-    if target in scored.versions():
-        return target
-    kept = scored.read(previous).join(touched, "athlete_id", "left_anti")
-    return scored.write(kept.unionByName(fresh.select(*SCORED_COLUMNS)), version=target)
-
-
 # --------------------------------------------------------------------------- batch
 
 
@@ -83,18 +72,17 @@ def run_rescore(
     activities: DataFrame,
     changed_athletes: DataFrame | None = None,
     cfg: ModelConfig = DEFAULT_CONFIG,
-) -> SnapshotTable:
+) -> AthleteTable:
     """Nightly incremental rescoring below ``work_root``.
 
-    Version 1 of the scored table is the full scoring of the current store (the
-    table as it stood before tonight). The merged store is written, then
-    version 2 rescores only the athletes with a submission (and those in
+    The scored table starts from the full scoring of the current store (the
+    table as it stood before tonight). The merged store is written, then one
+    batch rescores only the athletes with a submission (and those in
     ``changed_athletes``, whose activities changed).
     """
     store_tbl = SnapshotTable(spark, f"{work_root}/checkin_store", schemas.CHECKIN_STORE)
-    scored = SnapshotTable(spark, f"{work_root}/scored", SCORED_SCHEMA)
-    if 1 not in scored.versions():
-        scored.write(score_athletes(store, activities, None, cfg), version=1)
+    scored = AthleteTable(spark, f"{work_root}/scored", SCORED_SCHEMA)
+    scored.start(score_athletes(store, activities, None, cfg))
     accepted, _ = split_null_dates(submissions)
     if 1 not in store_tbl.versions():
         store_tbl.write(merge_submissions(store, accepted), version=1)
@@ -102,8 +90,7 @@ def run_rescore(
     if changed_athletes is not None:
         touched = touched.unionByName(changed_athletes.select("athlete_id"))
     touched = touched.distinct()
-    fresh = score_athletes(store_tbl.read(1), activities, touched, cfg)
-    rewrite_touched(scored, 1, 2, touched, fresh)
+    scored.write(touched, score_athletes(store_tbl.read(1), activities, touched, cfg), batch_id=0)
     return scored
 
 
@@ -137,46 +124,61 @@ class ReadinessStream:
         self.cfg = cfg
         self.submissions = BatchLog(spark, f"{self.root}/submissions", _SUB_TYPE)
         self.activities = BatchLog(spark, f"{self.root}/activities", _ACT_TYPE)
-        self.scored = SnapshotTable(spark, f"{self.root}/scored", SCORED_SCHEMA)
-
-    def _state(self, upto: int) -> tuple[DataFrame, DataFrame]:
-        subs = self.submissions.read(upto).drop("batch_id")
-        accepted, _ = split_null_dates(subs)
-        acts = self.activities.read(upto).drop("batch_id")
-        return merge_submissions(self.store, accepted), acts
+        # What of each log still matters; version n covers the batches before n.
+        self.kept_submissions = SnapshotTable(spark, f"{self.root}/kept_submissions", _SUB_TYPE)
+        self.kept_activities = SnapshotTable(spark, f"{self.root}/kept_activities", _ACT_TYPE)
+        self.scored = AthleteTable(spark, f"{self.root}/scored", SCORED_SCHEMA)
+
+    def _arrived(self, log: BatchLog, kept: SnapshotTable, upto: int) -> DataFrame:
+        """All rows of a log that matter as of batch ``upto``: the newest usable snapshot and the batches after it."""
+        usable = [v for v in kept.versions() if v <= upto + 1]
+        if not usable:
+            return log.read(upto).drop("batch_id")
+        return kept.read(usable[-1]).unionByName(log.read(upto, after=usable[-1] - 1).drop("batch_id"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            self._apply_cached(batch, batch_id)
+            self.submissions.write(batch.where(F.col("kind") == "checkin").select("checkin.*"), batch_id)
+            self.activities.write(batch.where(F.col("kind") == "activity").select("activity.*"), batch_id)
         finally:
             batch.unpersist()
+        if batch_id > self.scored.last_batch():
+            self._rescore(batch_id)
 
-    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        subs = batch.where(F.col("kind") == "checkin").select("checkin.*")
-        acts = batch.where(F.col("kind") == "activity").select("activity.*")
-        self.submissions.write(subs, batch_id)
-        self.activities.write(acts, batch_id)
+    def _rescore(self, batch_id: int) -> None:
+        new = self.submissions.read(batch_id, after=batch_id - 1).where(F.col("date").isNotNull())
+        ids = self.activities.read(batch_id, after=batch_id - 1).select("activity_id").distinct()
+        activities = self._arrived(self.activities, self.kept_activities, batch_id)
         # An activity's earlier owners are touched, too.
-        owners = self.activities.read(batch_id).join(acts.select("activity_id").distinct(), "activity_id", "left_semi")
-        touched = subs.where(F.col("date").isNotNull()).select("athlete_id").unionByName(owners.select("athlete_id")).distinct()
-        if batch_id + 1 in self.scored.versions():
+        owners = activities.join(ids, "activity_id", "left_semi")
+        touched = new.select("athlete_id").unionByName(owners.select("athlete_id")).distinct()
+        if batch_id == 0:
+            # Athletes that the first batch doesn't touch start with the scores of their stored check-ins alone.
+            self.scored.start(self._initial(self.store.join(touched, "athlete_id", "left_anti")))
+        accepted, _ = split_null_dates(self._arrived(self.submissions, self.kept_submissions, batch_id))
+        self.scored.write(touched, score_athletes(merge_submissions(self.store, accepted), activities, touched, self.cfg), batch_id)
+
+    def compact(self) -> None:
+        """Fold the logs and the scores into snapshots, from which later batches and reads start.
+
+        Of a day's submissions only the first and the last matter for the store,
+        of an activity's uploads only the latest.
+        """
+        last = self.scored.last_batch()
+        if last < 0:
             return
-        store, activities = self._state(batch_id)
-        fresh = score_athletes(store, activities, touched, self.cfg).select(*SCORED_COLUMNS)
-        if batch_id and batch_id not in self.scored.versions():
-            raise RuntimeError(f"version {batch_id} of the scores is missing; restore it before going on")
-        if batch_id:
-            kept = self.scored.read(batch_id).join(touched, "athlete_id", "left_anti")
-        else:
-            # First batch: athletes it does not touch keep their scores from the
-            # stored check-ins alone (no activity has arrived for them yet).
-            kept = self._initial().join(touched, "athlete_id", "left_anti")
-        self.scored.write(kept.unionByName(fresh), version=batch_id + 1)
-
-    def _initial(self) -> DataFrame:
-        empty_acts = self.spark.createDataFrame([], _ACT_TYPE)
-        return score_athletes(self.store, empty_acts, None, self.cfg)
+        subs = self._arrived(self.submissions, self.kept_submissions, last).where(F.col("date").isNotNull())
+        row = F.struct(*_SUB_TYPE.names)
+        ends = subs.groupBy("athlete_id", "date").agg(F.array_distinct(F.array(F.min_by(row, "seq"), F.max_by(row, "seq"))).alias("ends"))
+        self.kept_submissions.write(ends.select(F.explode("ends").alias("s")).select("s.*"), last + 1)
+        acts = self._arrived(self.activities, self.kept_activities, last)
+        latest = current_versions(acts, [c for c in _ACT_TYPE.names if c not in ("activity_id", "uploaded_at")])
+        self.kept_activities.write(latest, last + 1)
+        self.scored.compact()
+
+    def _initial(self, store: DataFrame) -> DataFrame:
+        return score_athletes(store, self.spark.createDataFrame([], _ACT_TYPE), None, self.cfg)
 
     def process(self, submissions_source: str, activities_source: str, max_files_per_trigger: int | None = None) -> None:
         subs = read_stream(self.spark, submissions_source, _SUB_TYPE, max_files_per_trigger)
@@ -190,9 +192,7 @@ class ReadinessStream:
 
     def current(self) -> DataFrame:
         """Scores as of the last completed batch (from the stored check-ins alone before any)."""
-        if self.scored.current_version() is None:
-            return self._initial()
-        return self.scored.read()
+        return self._initial(self.store) if self.scored.last_batch() < 0 else self.scored.read()
 
 
 def readiness_stream(spark: SparkSession, root: str, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:

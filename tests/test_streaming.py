@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from formcast import schemas
@@ -10,9 +13,10 @@ from formcast.plans.load import daily_load_series, load_series
 from formcast.operators.activities import daily_effort, load_activities
 from formcast.plans.readiness import scored_with_load
 from formcast.sources.tables import read_activities, read_checkin_store, read_submissions
+from formcast.streaming.athletes import AthleteTable
 from formcast.streaming.checkins import CheckinStream
 from formcast.streaming.load import ActivityStream, LoadSeriesStream
-from formcast.streaming.readiness import SCORED_COLUMNS, ReadinessStream
+from formcast.streaming.readiness import SCORED_COLUMNS, SCORED_SCHEMA, ReadinessStream
 
 
 def _split_files(df, folder, n, order):
@@ -112,3 +116,69 @@ def test_readiness_stream_equals_batch(spark, small, scratch_dir):
         | ~F.col("g.baseline_building").eqNullSafe(F.col("e.baseline_building"))
     )
     assert bad.count() == 0
+
+
+def _move(source, target, names):
+    """Let files arrive: hand them over from one folder to another."""
+    import os
+
+    os.makedirs(target, exist_ok=True)
+    for name in names:
+        os.rename(f"{source}/{name}", f"{target}/{name}")
+
+
+def test_load_series_resumes_after_a_stop_and_writes_touched_athletes_only(spark, small, scratch_dir):
+    acts = read_activities(spark, small)
+    one = acts.where("athlete_id IS NOT NULL").agg(F.min("athlete_id")).first()[0]
+    _split_files(acts.where(F.col("athlete_id") != one), f"{scratch_dir}/others", 2, ["activity_id"])
+    _split_files(acts.where(F.col("athlete_id") == one), f"{scratch_dir}/own", 1, ["activity_id"])
+    source = f"{scratch_dir}/arrived"
+    _move(f"{scratch_dir}/others", source, ["part0.parquet"])
+    LoadSeriesStream(spark, f"{scratch_dir}/work").process(source)
+    _move(f"{scratch_dir}/others", source, ["part1.parquet"])
+    resumed = LoadSeriesStream(spark, f"{scratch_dir}/work")
+    resumed.process(source)
+    resumed.compact()
+    spark.read.parquet(f"{scratch_dir}/own/part0.parquet").coalesce(1).write.mode("append").parquet(source)
+    resumed.process(source)
+    last = resumed.series.last_batch()
+    assert [r.athlete_id for r in resumed.series.batches.read(last, after=last - 1).select("athlete_id").distinct().collect()] == [one]
+    cols = ["athlete_id", "date", "load"]
+    expected = _rows(load_series(acts), cols)
+    assert _rows(resumed.current(), cols) == expected
+    # Before its upload, the athlete had no rows; compaction changes none.
+    assert _rows(resumed.series.read(last - 1), cols) == [r for r in expected if r[0] != one]
+    resumed.compact()
+    assert _rows(resumed.current(), cols) == expected
+    assert len(resumed.series.expired()) == 1 + last + 1
+
+
+def test_readiness_stream_resumes_after_a_stop_and_compaction(spark, small, scratch_dir):
+    store, subs, acts = read_checkin_store(spark, small), read_submissions(spark, small), read_activities(spark, small)
+    _split_files(subs, f"{scratch_dir}/subs", 2, ["seq"])
+    _split_files(acts, f"{scratch_dir}/acts", 2, ["activity_id", "uploaded_at"])
+    for part in ("part0.parquet", "part1.parquet"):
+        _move(f"{scratch_dir}/subs", f"{scratch_dir}/in_subs", [part])
+        _move(f"{scratch_dir}/acts", f"{scratch_dir}/in_acts", [part])
+        run = ReadinessStream(spark, f"{scratch_dir}/work", store)
+        run.process(f"{scratch_dir}/in_subs", f"{scratch_dir}/in_acts")
+        run.compact()
+    expected = scored_with_load(merge_submissions(store, split_null_dates(subs)[0]), acts)
+    cols = ["athlete_id", "date", "status", "baseline_building"]
+    assert _rows(run.current().fillna("", ["status"]), cols) == _rows(expected.fillna("", ["status"]), cols)
+    assert run.scored.last_batch() == 1
+
+
+def test_athlete_whose_rows_are_gone_disappears(spark, scratch_dir):
+    table = AthleteTable(spark, scratch_dir, SCORED_SCHEMA)
+    rows = spark.createDataFrame([(a, dt.date(2026, 1, d)) for a in (1, 2) for d in (1, 2)], "athlete_id long, date date")
+    full = spark.createDataFrame([], SCORED_SCHEMA).unionByName(rows, allowMissingColumns=True)
+    table.start(full)
+    found = lambda: sorted((r.athlete_id, r.date.day) for r in table.read().collect())
+    assert table.write(spark.createDataFrame([(1,), (3,)], "athlete_id long"), full.where("athlete_id = 3"), 0)
+    assert found() == [(2, 1), (2, 2)]
+    assert not table.write(rows.select("athlete_id").distinct(), full, 0)
+    with pytest.raises(RuntimeError, match="missing"):
+        table.write(rows.select("athlete_id").distinct(), full, 2)
+    assert table.compact() == 1 == table.compact() and found() == [(2, 1), (2, 2)]
+    assert table.write(rows.select("athlete_id").distinct(), full, 1) and len(found()) == 4
