@@ -9,31 +9,75 @@ from the response's id, so a repeated run writes the same records.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import html
+import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<head\b.*?</head\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+# Every pattern below ends at the page's end at the latest, as browsers read unclosed tags. So none is
+# tried again from each later start, and the time taken stays proportional to the page's length.
+_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre)\b[^>]*(?:>|\Z)", re.I)
+_TAG = re.compile(r"</?[a-zA-Z!?][^>]*(?:>|\Z)")
 _BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")
-_LINES = re.compile(r"\s*\n\s*")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-_LANGUAGE = re.compile(r"<html[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE = re.compile(r"<title\b[^>]*(?:>|\Z)(.*?)(?:</title|\Z)", re.S | re.I)
+_ROOT = re.compile(r"<html\b[^>]*", re.I)
+_LANGUAGE = re.compile(r"(?<![\w-])lang\s*=\s*[\"']?([\w-]+)", re.I)
+_ANCHOR = re.compile(r"<a\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+", re.I)
+_LINK = re.compile(r"(?<![\w-])href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+#: Numeric character references too long for any character, and for Python's int().
+_NO_CHARACTER = re.compile(r"&#\d{1000,};?")
+_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})\s*(?:;[^\r\n]*)?\r\n")
+
+
+def _unescape(text: str) -> str:
+    return html.unescape(_NO_CHARACTER.sub("\ufffd", text))
 
 
 def plain_text(page: str) -> str:
-    """The text a reader sees, one line per block, without scripts, styles, comments and head."""
+    """The text a reader sees, one line per block, without scripts, styles, comments and title."""
     text = _TAG.sub("", _BREAK.sub("\n", _UNSEEN.sub(" ", page)))
-    return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
+    lines = (line.strip() for line in _BLANKS.sub(" ", _unescape(text)).split("\n"))
+    return "\n".join(line for line in lines if line)
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """The payload of a chunked body, as far as its chunks can be read."""
+    parts, size = [], _CHUNK_SIZE.match(body)
+    if not size:
+        return body
+    while size and int(size[1], 16):
+        end = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : end])
+        size = _CHUNK_SIZE.match(body, end + 2)
+    return b"".join(parts)
+
+
+def _decompress(body: bytes, coding: str) -> bytes:
+    """A gzip or deflate body as far as it can be read; as it is when it isn't compressed that way."""
+    if coding in ("gzip", "x-gzip"):
+        parts, stream = [], gzip.GzipFile(fileobj=io.BytesIO(body))
+        try:
+            while part := stream.read1(1 << 16):
+                parts.append(part)
+        except (EOFError, OSError, zlib.error):
+            pass
+        return b"".join(parts) or body
+    for bits in (zlib.MAX_WBITS, -zlib.MAX_WBITS) if coding == "deflate" else ():
+        try:
+            return zlib.decompressobj(bits).decompress(body)
+        except zlib.error:
+            continue
+    return body
 
 
 def _digest(content: bytes) -> str:
@@ -61,20 +105,28 @@ def derive(record: bytes) -> list[dict]:
     source = {name.lower(): value for name, value in fields}
     if not (blank and version.startswith("WARC/") and source.get("warc-type") == "response" and source.get("warc-record-id")):
         return []
-    if source.get("content-length", "").isdigit():
+    if re.fullmatch("[0-9]{1,18}", source.get("content-length", "")):
         block = block[: int(source["content-length"])]
     http, _, body = block.partition(b"\r\n\r\n")
     status, headers = _fields(http)
+    values = lambda wanted: [v.strip().lower() for n, each in headers if n.lower() == wanted for v in each.split(",")]
+    if "chunked" in values("transfer-encoding"):
+        body = _join_chunks(body)
+    payload = source.get("warc-payload-digest") or _digest(body)
+    for coding in reversed(values("content-encoding")):
+        body = _decompress(body, coding)
     charset = _CHARSET.search(" ".join(v for n, v in headers if n.lower() == "content-type")) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = body.decode("utf-8", "replace")
-    target, payload = source.get("warc-target-uri", ""), source.get("warc-payload-digest") or _digest(body)
+    target = source.get("warc-target-uri", "")
     about = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in headers)]
-    about += [(name, _one_line(html.unescape(m[1]))) for name, m in (("title", _TITLE.search(page)), ("language", _LANGUAGE.search(page))) if m]
-    for found in _LINK.finditer(_UNSEEN.sub(" ", page)):
-        link = _one_line(html.unescape(next(filter(None, found.groups()), "")))
+    root = _ROOT.search(page)
+    named = (("title", _TITLE.search(page)), ("language", root and _LANGUAGE.search(root[0])))
+    about += [(name, _one_line(_unescape(m[1]))) for name, m in named if m]
+    for found in filter(None, (_LINK.search(anchor[0]) for anchor in _ANCHOR.finditer(_UNSEEN.sub(" ", page)))):
+        link = _one_line(_unescape(next(filter(None, found.groups()), "")))
         try:
             about.append(("outlink", urljoin(target, link)))
         except ValueError:
@@ -106,7 +158,8 @@ def warc_derivatives(responses: DataFrame, key: str) -> DataFrame:
     ``responses`` needs ``record``, a whole WARC response record as bytes, and the
     column ``key``, which is passed on; others are ignored. ``record`` in the
     result holds the new record, ready to be appended to a WARC file, ``content``
-    its body. Input that is null, malformed or not a response gives one row whose
+    its body. Chunked bodies are joined, and gzip and deflate bodies decompressed;
+    bodies in another coding are read as they are. Input that is null, malformed or not a response gives one row whose
     other columns are null. Repeated records give repeated rows.
     """
     kind = responses.schema[key].dataType.simpleString()
