@@ -21,6 +21,7 @@ TABLES = [
     "checkin_submissions",
     "reset_requests",
     "status_meta",
+    "session_ratings",
 ]
 
 
