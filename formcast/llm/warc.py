@@ -43,13 +43,22 @@ def _unescape(text: str) -> str:
     return html.unescape(_NO_CHARACTER.sub("\ufffd", text))
 
 
-def plain_text(page: str) -> str:
-    """The text a reader sees, one line per block, without scripts, styles, comments and title."""
-    text = _TAG.sub("", _BREAK.sub("\n", _UNSEEN.sub(" ", page)))
+def _visible(page: str) -> str:
+    """The page without scripts, styles, comments and title."""
+    return _UNSEEN.sub(" ", page)
+
+
+def _lines(visible: str) -> str:
+    text = _TAG.sub("", _BREAK.sub("\n", visible))
     lines = (line.strip() for line in _BLANKS.sub(" ", _unescape(text)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def plain_text(page: str) -> str:
+    """The text a reader sees, one line per block."""
+    return _lines(_visible(page))
+
+
 def _join_chunks(body: bytes) -> bytes:
     """The payload of a chunked body, as far as its chunks can be read."""
     parts, size = [], _CHUNK_SIZE.match(body)
@@ -93,8 +102,8 @@ def _one_line(text: str) -> str:
     return " ".join(text.split())
 
 
-def _write(kind: str, fields: list[tuple[str, str]], content_type: str, content: bytes) -> bytes:
-    head = [("WARC-Type", kind), *fields, ("WARC-Block-Digest", _digest(content)), ("Content-Type", content_type), ("Content-Length", str(len(content)))]
+def _write(kind: str, fields: list[tuple[str, str]], content_type: str, content: bytes, digest: str) -> bytes:
+    head = [("WARC-Type", kind), *fields, ("WARC-Block-Digest", digest), ("Content-Type", content_type), ("Content-Length", str(len(content)))]
     return "".join(["WARC/1.1\r\n", *(f"{n}: {v}\r\n" for n, v in head), "\r\n"]).encode() + content + b"\r\n\r\n"
 
 
@@ -122,10 +131,10 @@ def derive(record: bytes) -> list[dict]:
         page = body.decode("utf-8", "replace")
     target = source.get("warc-target-uri", "")
     about = [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in headers)]
-    root = _ROOT.search(page)
+    root, visible = _ROOT.search(page), _visible(page)
     named = (("title", _TITLE.search(page)), ("language", root and _LANGUAGE.search(root[0])))
     about += [(name, _one_line(_unescape(m[1]))) for name, m in named if m]
-    for found in filter(None, (_LINK.search(anchor[0]) for anchor in _ANCHOR.finditer(_UNSEEN.sub(" ", page)))):
+    for found in filter(None, (_LINK.search(anchor[0]) for anchor in _ANCHOR.finditer(visible))):
         link = _one_line(_unescape(next(filter(None, found.groups()), "")))
         try:
             about.append(("outlink", urljoin(target, link)))
@@ -134,16 +143,17 @@ def derive(record: bytes) -> list[dict]:
     made = []
     for kind, content_type, content in (
         ("metadata", "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in about).encode()),
-        ("conversion", "text/plain; charset=utf-8", plain_text(page).encode()),
+        ("conversion", "text/plain; charset=utf-8", _lines(visible).encode()),
     ):
         name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source['warc-record-id'] + ' ' + kind)}>"
         own = [("WARC-Record-ID", name), ("WARC-Refers-To", source["warc-record-id"]), ("WARC-Target-URI", target)]
         own += [("WARC-Date", source["warc-date"])] if "warc-date" in source else []
         own += [("WARC-Refers-To-Payload-Digest", payload)]
+        digest = _digest(content)
         made.append(
             {
                 "kind": kind, "record_id": name, "refers_to": source["warc-record-id"], "target_uri": target, "date": source.get("warc-date"),
-                "payload_digest": payload, "block_digest": _digest(content), "content": content.decode(), "record": _write(kind, own, content_type, content),
+                "payload_digest": payload, "block_digest": digest, "content": content.decode(), "record": _write(kind, own, content_type, content, digest),
             }
         )
     return made
