@@ -13,6 +13,8 @@ athlete reuse that partitioning and add no exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +39,15 @@ def daily_load_series(activities: DataFrame) -> DataFrame:
     return fill_calendar(daily.select("athlete_id", "date", "load"), {"load": 0.0})
 
 
-def series_from_daily(daily: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+def series_from_daily(daily: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()) -> DataFrame:
     """The full load series from a gap-free daily load.
 
     Columns: ``athlete_id, date, load, atl, ctl, tsb, acute_load, chronic_load,
     acwr``. ``acute_load`` is NULL on the first 6 days, ``chronic_load`` (28-day
     sum / 4) on the first 27; ``acwr`` is their ratio, NULL when either is NULL
     or the divisor is 0. The ratio is taken on unrounded sums, so boundary
-    values such as 0.8 come out exactly.
+    values such as 0.8 come out exactly. ``keep`` names further columns of
+    ``daily`` to pass on.
     """
     s = add_day_index(daily)
     weeks = float(cfg.chronic_days / cfg.acute_days)
@@ -55,7 +58,7 @@ def series_from_daily(daily: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG) -> Da
     ).selectExpr("*", "try_divide(acute_load, chronic_load) AS acwr")
     s = add_ewma(s, "load", {"atl": cfg.atl_tau, "ctl": cfg.ctl_tau})
     return s.selectExpr(
-        "athlete_id", "date", "load", "atl", "ctl", "ctl - atl AS tsb", "acute_load", "chronic_load", "acwr"
+        "athlete_id", "date", "load", "atl", "ctl", "ctl - atl AS tsb", "acute_load", "chronic_load", "acwr", *keep
     )
 
 
