@@ -25,7 +25,7 @@ from formcast.llm.packing import pack_documents
 from formcast.llm.partenum import signatures
 from formcast.llm.quality_classifier import keep_good, score_quality
 from formcast.llm.quality_rules import judge_quality, keep_by_rules
-from formcast.llm.sharding import shard_documents
+from formcast.llm.sharding import place_cells, ring, shard_documents
 from formcast.llm.similar import _signature_links, one_per_group, similar_documents
 from formcast.llm.text import blocks, find_words
 from formcast.llm.tokens import PieceTokenizer
@@ -117,7 +117,25 @@ def test_shards_are_equal_and_slots_gapless(spark, odd_documents):
     many = spark.range(20_000).withColumnRenamed("id", "doc_id")
     before = shard_documents(many, 8).withColumnRenamed("shard", "old")
     moved = before.join(shard_documents(many, 9), "doc_id").where("shard != old AND shard != 8").count()
-    assert moved < 0.35 * 20_000
+    assert 0 < moved < 0.06 * 20_000
+
+
+def test_documents_walk_clockwise_to_the_next_shard_with_room():
+    rng = np.random.default_rng(3)
+    owners, counts = ring(4, 6, cells=64), rng.integers(0, 9, 64) * (rng.random(64) < 0.6)
+    capacity = counts.sum() // 4 + (np.arange(4) < counts.sum() % 4)
+    expected, room = {}, capacity.copy()
+    for cell in range(64):
+        for rank in range(counts[cell]):
+            place = cell
+            while owners[place] < 0 or not room[owners[place]]:
+                place = (place + 1) % 64
+            room[owners[place]] -= 1
+            expected[cell, rank] = owners[place]
+    runs = place_cells(counts, owners, capacity)
+    assert {(cell, first + i): shard for cell, first, n, shard, _ in runs for i in range(n)} == expected
+    slots = sorted((shard, slot + i) for _, _, n, shard, slot in runs for i in range(n))
+    assert slots == [(s, i) for s in range(4) for i in range(capacity[s])]
 
 
 def test_url_rules(spark):
@@ -181,7 +199,10 @@ def test_classifiers_on_held_out_labels(spark, medium):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     right = lambda found, label, answer: found.join(labels, "doc_id").where("held_out").agg(F.avg((F.col(answer).cast("int") == F.col(label)).cast("int"))).first()[0]
     assert right(queries.document_quality(spark, medium), "quality", "predicted") > 0.97
-    assert right(queries.document_toxicity(spark, medium), "toxic", "predicted") > 0.85
+    toxicity = queries.document_toxicity(spark, medium).join(labels, "doc_id").where("held_out")
+    flagged = {r.toxic: r.share for r in toxicity.groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    # Few labels are held out here: half of the toxic texts must be found, and hardly a clean one flagged.
+    assert flagged[1] > 0.5 and flagged[0] < 0.1
 
 
 def test_nothing_to_learn_from(spark, odd_documents):
