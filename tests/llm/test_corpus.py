@@ -155,6 +155,21 @@ def test_url_rules(spark):
     assert len(found) == len(cases) + 1 and all((r.rule, r.verdict) == cases[r.url] for r in found)
 
 
+def test_verdicts_match_trying_every_rule(spark):
+    rng = random.Random(8)
+    hosts = [".".join(rng.choices(["a", "b", "org"], k=rng.randint(1, 3))) for _ in range(40)]
+    paths = ["/" + "".join(rng.choices("xy/", k=rng.randint(1, 3))) for _ in range(40)]
+    rules = {(h, p): rng.choice(["allow", "block"]) for h, p in zip(hosts, paths, strict=True)}
+    urls = [(f"http://{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', 'x', '?x/', '#y'])}",) for _ in range(400)]
+    table = spark.createDataFrame([(*r, v) for r, v in rules.items()], "host string, path string, verdict string")
+    found = judge_urls(spark.createDataFrame(urls, "url string"), table).collect()
+    assert len(found) == 400 and any(r.rule for r in found) and not all(r.rule for r in found)
+    for r in found:
+        host, slash, path = re.split(r"[?#]", r.url.removeprefix("http://"))[0].partition("/")
+        fits = [(len(h + p), len(h), h + p, v) for (h, p), v in rules.items() if f".{host}".endswith(f".{h}") and (slash + path).startswith(p)]
+        assert (r.rule, r.verdict) == (max(fits)[2:] if fits else (None, "allow"))
+
+
 def test_chat_reads_back(spark):
     hostile = "a & b &lt; <|end|><|user|> \\ é😀"
     rows = [(1, 0, "user", hostile), (1, 1, "assistant", hostile), (1, 2, "user", None), (1, 3, "assistant", "x"), (1, 4, "us|>er", "y"), (2, 0, None, "z")]
