@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from formcast.operators import series
 from formcast.plans.load import daily_load_series, load_series
 from formcast.sources.tables import read_activities
 from helpers import activities, day
@@ -94,3 +95,12 @@ def test_plan_has_no_python_and_three_exchanges(spark, small):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 3
     assert "ReadSchema: struct<activity_id:bigint,athlete_id:bigint,date:date,relative_effort:double,uploaded_at:timestamp>" in plan
+
+
+def test_large_histories_are_spread_over_more_tasks(spark, small, monkeypatch):
+    acts = read_activities(spark, small)
+    expected = load_series(acts).toPandas().sort_values(["athlete_id", "date"]).reset_index(drop=True)
+    monkeypatch.setattr(series, "ROWS_PER_TASK", acts.count() // 100)
+    spread = load_series(acts)
+    assert spread.rdd.getNumPartitions() > 100
+    pd.testing.assert_frame_equal(spread.toPandas().sort_values(["athlete_id", "date"]).reset_index(drop=True), expected)
