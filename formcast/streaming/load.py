@@ -26,7 +26,7 @@ from formcast import schemas
 from formcast.config import DEFAULT_CONFIG, ModelConfig
 from formcast.functions.numeric import nan_to_null
 from formcast.operators.activities import daily_effort
-from formcast.operators.series import fill_calendar
+from formcast.operators.series import fill_calendar, spread_athletes
 from formcast.plans.load import SERIES_COLUMNS, series_from_daily
 from formcast.sources import fs
 from formcast.sources.snapshots import SnapshotTable
@@ -112,7 +112,7 @@ class ActivityStream:
             f"{self.root}/_checkpoints/versions",
         )
 
-    def _log(self, upto: int | None = None) -> DataFrame:
+    def log(self, upto: int | None = None) -> DataFrame:
         """The compacted versions (as batch -1) plus the log batches after them."""
         covered = self.compacted.current_version()
         if covered is None or (upto is not None and covered > upto):
@@ -122,12 +122,12 @@ class ActivityStream:
 
     def current(self, upto: int | None = None) -> DataFrame:
         """Current version of every activity as of batch ``upto`` (default: the last)."""
-        return current_from_log(self._log(upto))
+        return current_from_log(self.log(upto))
 
     def owners(self, changed: DataFrame, upto: int) -> DataFrame:
         """Every athlete who has or had one of the changed activities, as of batch ``upto``."""
         ids = changed.select("activity_id").distinct()
-        before = self._log(upto).join(ids, "activity_id", "left_semi").select("athlete_id")
+        before = self.log(upto).join(ids, "activity_id", "left_semi").select("athlete_id")
         return before.unionByName(changed.select("athlete_id")).distinct()
 
     def compact(self) -> int | None:
@@ -163,7 +163,7 @@ class LoadSeriesStream:
     def _rewrite(self, changed: DataFrame, batch_id: int) -> None:
         touched = self.activities.owners(changed, batch_id)
         acts = counted(self.activities.current(batch_id)).join(touched, "athlete_id", "left_semi")
-        daily = daily_effort(acts).select("athlete_id", "date", "load")
+        daily = daily_effort(spread_athletes(acts, self.activities.log(batch_id))).select("athlete_id", "date", "load")
         fresh = series_from_daily(fill_calendar(daily, {"load": 0.0}), self.cfg).select(*SERIES_COLUMNS)
         self.series.write(touched, fresh, batch_id)
 
