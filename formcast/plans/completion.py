@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formcast.config import DEFAULT_CONFIG, ModelConfig
 from formcast.functions.text import sport_key
 from formcast.operators.activities import load_activities
-from formcast.operators.series import fill_calendar
+from formcast.operators.series import fill_calendar, spread_athletes
 from formcast.plans.load import series_from_daily
 from formcast.sources import fs
 from formcast.sources.tables import read_activities
@@ -88,7 +88,7 @@ def run_completed_load(activities: DataFrame, out_dir: str, day: dt.date = TEST_
     daily = spark.read.parquet(f"{out_dir}/daily")
     estimate_quality(daily, day).write.parquet(f"{out_dir}/report")
     parts = daily.withColumn("known_load", F.col("load")).withColumn("load", F.col("load") + F.col("missing_load"))
-    filled = fill_calendar(parts, dict.fromkeys(("load", "known_load", "expected_load", "missing_load"), 0.0))
+    filled = fill_calendar(spread_athletes(parts, daily), dict.fromkeys(("load", "known_load", "expected_load", "missing_load"), 0.0))
     series = series_from_daily(filled, cfg, keep=("known_load", "expected_load", "missing_load"))
     series.withColumn("load", F.col("known_load")).select(*COMPLETED_COLUMNS).write.parquet(f"{out_dir}/series")
 
