@@ -1,9 +1,9 @@
 """Benchmark decontamination by latent semantic retrieval and alignment.
 
-1. All passages count for the TF-IDF weights of hashed words. A randomised
-   singular value decomposition of a bounded sample of them gives a small latent
-   space. Tasks sum their parts of the matrix products; only sums whose size is
-   that of the model reach the driver.
+1. All passages count for the TF-IDF weights of hashed words and for the small
+   latent space, which a randomised singular value decomposition of them gives.
+   Tasks add up their passages at random; only sums whose size is that of the
+   model reach the driver.
 2. Every passage of every document is projected into that space and compared
    with all benchmark items by cosine. Similar pairs are candidates, as is every
    place that shares a run of words with an item: what surrounds a passage that
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.text import Block, Words, blocks, find_words, mix, windows
-from formcast.llm.training import sampled_texts
 from formcast.llm.work import WorkFolder, split_by_keys
 
 BITS = 14
@@ -32,10 +31,10 @@ SPAN = 2 * STEP
 COMMON_WEIGHT = 0.05
 RUN = 8
 RUN_BITS = 20
-MODEL_ROWS = 4_000
+PASSAGE_COLUMNS = ["codes", "lengths"]
 ITEMS_AT_ONCE = 20_000
 PARTS_AT_ONCE = 256
-PASSAGES_AT_ONCE = 1_024
+SKETCH_ROWS = 256
 CACHED_STEPS = 256
 CANDIDATES_AT_ONCE = 8_192
 
@@ -92,26 +91,34 @@ def _passage_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """Distinct hashed words of each passage, as bytes."""
+    """Distinct hashed words of all passages and their number in each passage, as bytes; a row has many passages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
                 codes, starts = _passage_words(find_words(block, lower=True))
-                found = [x.astype(np.uint16).tobytes() for x in np.split(codes, starts[1:])] if len(starts) else []
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["codes"])
+                if len(starts):
+                    found = codes.astype(np.uint16), np.diff(starts, append=len(codes)).astype(np.uint8)
+                    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in found], names=PASSAGE_COLUMNS)
 
-    return texts.select("text").mapInArrow(run, "codes binary")
+    return texts.select(F.col("text").cast("string")).mapInArrow(run, ", ".join(f"{c} binary" for c in PASSAGE_COLUMNS))
+
+
+def _read_passages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed words and where each passage starts, for each row that ``_passages`` made."""
+    for codes, lengths in zip(*batch.columns, strict=True):
+        lengths = np.frombuffer(lengths.as_buffer(), np.uint8).astype(np.int64)
+        yield np.frombuffer(codes.as_buffer(), np.uint16), np.cumsum(lengths) - lengths
 
 
 def _summed(rows: DataFrame, parts) -> np.ndarray:
-    """Sum over all tasks of the matrices that parts(column) yields for each batch; Spark adds it up in slices of rows."""
+    """Sum over all tasks of the matrices that parts(batch) yields; Spark adds it up in slices of rows."""
     slices = 64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for own in parts(batch.column(0)):
+            for own in parts(batch):
                 if total is None:
                     total = own
                 else:
@@ -129,62 +136,50 @@ def _summed(rows: DataFrame, parts) -> np.ndarray:
 
 
 def word_frequencies(texts: DataFrame) -> np.ndarray:
-    """In how many passages of all texts each hashed word is, and last the number of passages; empty without passages."""
+    """In how many passages of all texts each hashed word is, and last the number of passages; empty without passages.
+
+    Takes rows with a ``text``, or the passages already made of them.
+    """
 
-    def parts(column: pa.Array) -> Iterator[np.ndarray]:
-        for block in blocks(column):
-            codes, starts = _passage_words(find_words(block, lower=True))
-            if len(starts):
-                yield np.append(np.bincount(codes, minlength=1 << BITS), len(starts))
+    def parts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for codes, starts in _read_passages(batch):
+            yield np.append(np.bincount(codes, minlength=1 << BITS), len(starts))
 
-    return _summed(texts.select("text"), parts)
+    return _summed(texts if texts.columns == PASSAGE_COLUMNS else _passages(texts), parts)
 
 
-def fit_latent_space(passages: DataFrame, counted: np.ndarray, dimensions: int = 128, spare: int = 16, common: float = 0.02) -> LatentSpace | None:
-    """Randomised SVD of the passages' TF-IDF vectors of length one, with a power iteration; None without passages.
+def fit_latent_space(passages: DataFrame, dimensions: int = 128, common: float = 0.02) -> LatentSpace | None:
+    """Randomised SVD of the TF-IDF vectors, of length one, of all passages; None without passages.
 
-    ``counted`` has the ``word_frequencies`` of the whole corpus, of which the passages may be a sample.
+    Every vector goes into one of SKETCH_ROWS random sums, whose main directions
+    are about those of all vectors, so one pass over any number of them is enough.
     Words in more than ``common`` of all passages tell them apart too little and weigh next to nothing beside
     others, yet a text that has only such words still gets a vector.
     """
-    if not len(counted) or passages.isEmpty():
+    counted = word_frequencies(passages)
+    if not len(counted):
         return None
     df, n = counted[:-1].astype(np.float64), float(counted[-1])
     space = LatentSpace(np.where(df > max(common * n, 5), COMMON_WEIGHT, np.log((n + 1) / (df + 1)) + 0.1).astype(np.float32))
 
-    def image(basis: np.ndarray, inner: bool = False):
-        """A' (A basis), or with ``inner`` the product of A basis with itself."""
-        weighted = (basis * space.idf[:, None]).astype(np.float32)
-
-        def part(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-            norm = np.sqrt(np.maximum(np.add.reduceat(space.idf[codes] ** 2, starts), 1e-6))[:, None]
-            y = np.add.reduceat(weighted[codes], starts, axis=0) / norm
-            if inner:
-                return y.T @ y
-            y /= norm
-            order = np.argsort(codes, kind="stable")
-            row = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(codes)))[order]
-            present, first = np.unique(codes[order], return_index=True)
-            total = np.zeros(basis.shape, np.float32)
-            total[present] = np.add.reduceat(y[row], first, axis=0) * space.idf[present, None]
-            return total
-
-        def parts(column: pa.Array) -> Iterator[np.ndarray]:
-            for first in range(0, len(column), PASSAGES_AT_ONCE):
-                own = column.slice(first, PASSAGES_AT_ONCE)
-                lengths = np.array([len(x.as_buffer()) // 2 for x in own])
-                yield part(np.frombuffer(b"".join(own.to_pylist()), np.uint16).astype(np.int64), np.cumsum(lengths) - lengths)
-
-        return _summed(passages, parts).reshape(-1, basis.shape[1])
-
-    basis = np.random.default_rng(11).normal(size=(1 << BITS, dimensions + spare)).astype(np.float32)
-    for _ in range(2):
-        basis = np.linalg.qr(image(basis).astype(np.float64))[0].astype(np.float32)
-    values, turn = np.linalg.eigh(image(basis, inner=True).astype(np.float64))
+    def norms(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(np.add.reduceat(space.idf[codes] ** 2, starts), 1e-6))
+
+    def random_sums(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """Every passage's vector, with a random sign, added to a random one of SKETCH_ROWS rows."""
+        for codes, starts in _read_passages(batch):
+            rng = np.random.default_rng(codes[:1024])
+            row, sign = rng.integers(0, SKETCH_ROWS, len(starts)), rng.choice([-1.0, 1.0], len(starts))
+            lengths = np.diff(starts, append=len(codes))
+            weights = space.idf[codes] * np.repeat(sign / norms(codes, starts), lengths)
+            yield np.bincount(np.repeat(row << BITS, lengths) | codes, weights, SKETCH_ROWS << BITS).astype(np.float32)
+
+    sums = _summed(passages, random_sums).reshape(SKETCH_ROWS, -1).astype(np.float64)
+    values, turn = np.linalg.eigh(sums @ sums.T)
     values, turn = values[::-1][:dimensions], turn[:, ::-1][:, :dimensions]
     # Equal scale in all dimensions, so that themes shared by many passages don't hide what one says.
-    scale = 1 / np.sqrt(np.maximum(values, values[0] * 1e-6 + 1e-12))
-    space.words = ((basis @ (turn * scale)) * space.idf[:, None]).astype(np.float32)
+    scale = 1 / np.maximum(values, values[0] * 1e-6 + 1e-12)
+    space.words = (sums.T @ (turn * scale) * space.idf[:, None]).astype(np.float32)
     return space
 
 
@@ -343,7 +338,6 @@ def find_contamination(
     covered: float = 0.6,
     copied: float = 0.85,
     answer_words: int = 5,
-    model_rows: int = MODEL_ROWS,
 ) -> DataFrame:
     """Documents that hold a benchmark item, word for word or paraphrased.
 
@@ -354,14 +348,12 @@ def find_contamination(
     ``item_id``, ``cosine``, ``covered`` (share of the item's words in the common
     subsequence), and ``first_word`` and ``end_word`` of the passage.
 
-    Word weights come from all documents, and the axes of the latent space from
-    ``model_rows`` of them at most; the search covers every document and item, in passes of 20,000 items. Null and empty
+    Word weights and the latent space come from all documents, and the search
+    covers every document and item, in passes of 20,000 items. Null and empty
     texts hold nothing, and empty items are found nowhere.
     """
     work = WorkFolder(documents.sparkSession, "decontamination")
-    ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"))
-    counted = word_frequencies(documents.select(F.col("text").cast("string").alias("text")))
-    space = fit_latent_space(work.save(_passages(sampled_texts(documents, ids, model_rows))), counted)
+    space = fit_latent_space(work.save(_passages(documents)))
     schema = "doc_id long, item_id long, cosine double, covered double, first_word long, end_word long"
     if space is None:
         return documents.sparkSession.createDataFrame([], schema)

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from formcast.llm import queries
 from formcast.llm.chat import example_digests, format_conversations
-from formcast.llm.decontamination import BITS, common_subsequence, drop_contaminated, find_contamination, word_frequencies
+from formcast.llm.decontamination import BITS, _passages, common_subsequence, drop_contaminated, find_contamination, fit_latent_space, word_frequencies
 from formcast.llm.packing import pack_documents
 from formcast.llm.partenum import signatures
 from formcast.llm.quality_classifier import keep_good, score_quality
@@ -265,6 +265,18 @@ def test_word_frequencies_cover_all_passages(odd_documents):
     assert {i: int(c) for i, c in enumerate(found[:-1]) if c} == expected and found[-1] == n
 
 
+def test_latent_space_covers_every_document(spark):
+    """One text in thousands with words of its own still has its place in the space."""
+    rng = random.Random(12)
+    plain = [" ".join(rng.choices([f"w{i}" for i in range(40)], k=32)) for _ in range(4999)]
+    own = " ".join(f"rare{i}" for i in range(32))
+    texts = spark.createDataFrame([(t,) for t in [*plain, own]], "text string")
+    space = fit_latent_space(_passages(texts))
+    words = find_words(next(blocks(pa.array([own]))), lower=True)
+    weights = space.idf[(words.hashes >> np.uint64(64 - BITS)).astype(int)]
+    assert np.linalg.norm(space.project(words.hashes, np.zeros(1, np.int64))) > 0.5 * np.linalg.norm(weights)
+
+
 def test_paraphrased_items_are_found(spark):
     rng = random.Random(9)
     items, texts = [sentence(rng, 40) for _ in range(20)], []
@@ -273,7 +285,7 @@ def test_paraphrased_items_are_found(spark):
         texts.append(" ".join([*sentence(rng, 70), *told, *sentence(rng, 70)]))
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
-    found = {(r.doc_id, r.item_id) for r in find_contamination(documents, benchmark, model_rows=50).collect()}
+    found = {(r.doc_id, r.item_id) for r in find_contamination(documents, benchmark).collect()}
     assert len(found & {(i, i % 20) for i in range(200)}) >= 190 and all(d % 20 == i for d, i in found)
 
 
