@@ -1,14 +1,15 @@
 """Quality rules: counting rules, and a calibrated n-gram classifier behind a fixed threshold.
 
 The classifier is a logistic regression on the shares of hashed words and of
-hashed three-byte sequences. It is trained on a bounded sample of labelled rows
-and calibrated on rows set apart from it (Platt scaling). Documents are counted
-and scored in one pass over Arrow batches.
+hashed three-byte sequences. It is trained on all labelled rows but a fifth, on
+which it is calibrated (Platt scaling). Tasks add up the slopes of their rows, so
+only sums of the model's size reach the driver. Documents are counted and scored
+in one pass over Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 from formcast.llm.statistics import surface_counts
 from formcast.llm.text import Block, Words, blocks, find_words
-from formcast.llm.training import mean_labels, sampled_texts
+from formcast.llm.training import mean_labels
+from formcast.llm.work import WorkFolder
 
 WORD_BITS, CHAR_BITS = 9, 11
 WIDTH = (1 << WORD_BITS) + (1 << CHAR_BITS)
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
+PENALTY = 1e-5
+ROWS_AT_ONCE = 1_024
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -40,65 +44,127 @@ def ngram_shares(block: Block, words: Words) -> np.ndarray:
     return np.hstack(parts)
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient descent, with an L2 penalty on the weights."""
-    w = v = np.zeros(x.shape[1] + 1, np.float32)
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    rate = 1 / (0.25 * 3 + penalty)
-    for step in range(steps):
-        slope = x.T @ (1 / (1 + np.exp(-(x @ v))) - y) / len(x)
-        slope[:-1] += penalty * v[:-1]
-        w, before = (v - rate * slope).astype(np.float32), w
-        v = w + np.float32(step / (step + 3)) * (w - before)
-    return w[:-1], float(w[-1])
+def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], w: np.ndarray, steps: int, memory: int = 10) -> np.ndarray:
+    """Minimise a smooth convex function, given with its slope, by the limited-memory BFGS method."""
+    value, slope = loss(w)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        way, shares = -slope, []
+        for moved, turned in reversed(past):
+            shares.append(moved @ way / (moved @ turned))
+            way = way - shares[-1] * turned
+        way = way * (past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1]) if past else 4.0)
+        for (moved, turned), share in zip(past, reversed(shares), strict=True):
+            way = way + moved * (share - turned @ way / (moved @ turned))
+        size = 1.0
+        after, bent = loss(w + way)
+        while after > value + 1e-4 * size * (slope @ way) + 1e-9 * abs(value) and size > 1e-3:
+            size /= 4
+            after, bent = loss(w + size * way)
+        if after > value + 1e-9 * abs(value):
+            break
+        if size * way @ (bent - slope) > 1e-12:
+            past = [*past, (size * way, bent - slope)][-memory:]
+        w, value, slope = w + size * way, after, bent
+    return w
+
+
+def logistic_loss(x: np.ndarray, y: np.ndarray, w: np.ndarray, counts: np.ndarray | float = 1.0) -> np.ndarray:
+    """Slope of the summed logistic loss for each weight and the bias, which is last in ``w``, and then the loss itself."""
+    margin = x @ w[:-1].astype(x.dtype) + w[-1]
+    off = counts * (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - y)
+    return np.concatenate([off.astype(x.dtype) @ x, [off.sum(), (counts * (np.logaddexp(0, margin) - y * margin)).sum()]])
 
 
 class NgramModel:
     """Weights, and the scale and offset that turn a margin into a probability."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray):
-        apart = np.arange(len(y)) % 5 == 0
-        fitted = ~apart if len(np.unique(y[~apart] >= 0.5)) == 2 and len(np.unique(y[apart] >= 0.5)) == 2 else np.ones(len(y), bool)
-        self.weights, self.bias = _fit(x[fitted], y[fitted], 1e-5)
-        rest = apart if not fitted.all() else fitted
-        margin = (x[rest] @ self.weights + self.bias)[:, None]
+    def __init__(self, w: np.ndarray):
+        self.weights, self.bias = w[:-1].astype(np.float32), float(w[-1])
+        self.slope, self.offset = 1.0, 0.0
+
+    def margin(self, x: np.ndarray) -> np.ndarray:
+        return x @ self.weights + self.bias
+
+    def calibrate(self, margin: np.ndarray, good: np.ndarray, counts: np.ndarray) -> None:
+        """Fit scale and offset to groups of rows: their mean margin, how many are good, and how many there are."""
         # Platt's targets keep probabilities away from 0 and 1.
-        good = (y[rest] >= 0.5).sum()
-        target = np.where(y[rest] >= 0.5, (good + 1) / (good + 2), 1 / (len(margin) - good + 2)).astype(np.float32)
-        spread = float(np.abs(margin).max()) or 1.0
-        slope, self.offset = _fit(margin / spread, target, 0.0, 2000)
-        self.slope = float(slope[0]) / spread
+        high, low = (good.sum() + 1) / (good.sum() + 2), 1 / ((counts - good).sum() + 2)
+        target, spread = (good * high + (counts - good) * low) / counts, float(np.abs(margin).max()) or 1.0
+
+        def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
+            sums = logistic_loss(margin[:, None] / spread, target, w, counts) / counts.sum()
+            return sums[-1], sums[:-1]
+
+        slope, self.offset = minimise(loss, np.zeros(2), 100).tolist()
+        self.slope = slope / spread
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-((x @ self.weights + self.bias) * self.slope + self.offset)))
+        return 1 / (1 + np.exp(-(self.margin(x) * self.slope + self.offset)))
 
 
-def fit_ngrams(texts: DataFrame) -> NgramModel | None:
-    """Train on a bounded DataFrame with ``text`` and ``label``; None unless both labels occur."""
+def _labelled_shares(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """N-gram shares of every labelled text, its label, and whether it is set apart for calibration."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
                 shares = ngram_shares(block, find_words(block)).astype(np.float16)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r.tobytes() for r in shares], pa.binary()), batch.column(1).slice(block.first, len(block))],
-                    names=["shares", "label"],
-                )
+                rest = [batch.column(i).slice(block.first, len(block)) for i in (1, 2)]
+                yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in shares], pa.binary()), *rest], names=["shares", "label", "apart"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(known, "doc_id")
+    apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    return texts.select("text", "label", apart.alias("apart")).mapInArrow(run, "shares binary, label double, apart boolean")
+
+
+def _read_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            part = batch.slice(first, ROWS_AT_ONCE)
+            x = np.frombuffer(b"".join(part.column("shares").to_pylist()), np.float16).reshape(len(part), WIDTH)
+            yield x.astype(np.float32), part.column("label").to_numpy()
 
-    rows = texts.select("text", "label").mapInArrow(run, "shares binary, label double").toArrow()
-    y = rows.column("label").to_numpy()
-    if len(np.unique(y >= 0.5)) < 2:
+
+def fit_ngrams(documents: DataFrame, labels: DataFrame, usable: Column | None = None, steps: int = 15) -> NgramModel | None:
+    """Train on all documents with a usable label for ``quality``; None unless both labels occur."""
+    known = mean_labels(labels, "quality", F.lit(True) if usable is None else usable)
+    rows = WorkFolder(documents.sparkSession, "quality-rules").save(_labelled_shares(documents, known))
+    found = {(r.apart, r.good): r["count"] for r in rows.groupBy("apart", (F.col("label") >= 0.5).alias("good")).count().collect()}
+    if len({good for _, good in found}) < 2:
         return None
-    x = np.frombuffer(b"".join(rows.column("shares").to_pylist()), np.float16).reshape(len(y), WIDTH).astype(np.float32)
-    order = np.argsort(x[:, : 1 << WORD_BITS].sum(axis=1) + y, kind="stable")
-    return NgramModel(x[order], y[order].astype(np.float32))
+    # With too few labels for both, the same rows serve to fit and to calibrate.
+    fitted, rest = (rows.where("NOT apart"), rows.where("apart")) if len(found) == 4 else (rows, rows)
+    n = sum(count for (apart, _), count in found.items() if len(found) < 4 or not apart)
+
+    def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(logistic_loss(x, y, w) for x, y in _read_shares(batches))
+            if np.ndim(total):
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total, pa.float64())], names=["i", "part"])
+
+        summed = fitted.select("shares", "label").mapInArrow(run, "i int, part double").groupBy("i").agg(F.sum("part").alias("total")).collect()
+        sums = np.array([r.total for r in sorted(summed)]) / n
+        sums[: len(w) - 1] += PENALTY * w[:-1]
+        return sums[-1] + PENALTY / 2 * (w[:-1] @ w[:-1]), sums[:-1]
+
+    model = NgramModel(minimise(loss, np.zeros(WIDTH + 1), steps))
+
+    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, y in _read_shares(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(model.margin(x), pa.float64()), pa.array(y >= 0.5)], names=["margin", "good"])
+
+    group = F.round(F.greatest(F.lit(-50.0), F.least(F.lit(50.0), "margin")), 1)
+    told = rest.select("shares", "label").mapInArrow(margins, "margin double, good boolean").groupBy(group.alias("near"))
+    told = told.agg(F.avg("margin"), F.count_if("good"), F.count("*")).collect()
+    model.calibrate(*np.array([r[1:] for r in sorted(told)], float).T)
+    return model
 
 
 def judge_quality(
     documents: DataFrame,
     labels: DataFrame,
     usable: Column | None = None,
-    training_rows: int = 8_000,
     min_words: int = MIN_WORDS,
     max_repeat_percent: int = MAX_REPEAT_PERCENT,
     min_quality: float = 0.3,
@@ -111,12 +177,11 @@ def judge_quality(
     (fewer than ``min_words`` words, or more than ``max_repeat_percent`` % of them
     in repeated runs of three), ``quality`` (calibrated probability of label 1)
     and ``kept``: not failed, and a quality of at least ``min_quality``. A null
-    text has no words and so fails. ``usable`` limits the labels learnt from, of
-    which at most ``training_rows`` are used. Unless both labels occur, there is
-    nothing to learn, quality is null and the counting rules decide alone.
+    text has no words and so fails. ``usable`` limits the labels learnt from.
+    Unless both labels occur, there is nothing to learn, quality is null and the
+    counting rules decide alone.
     """
-    known = mean_labels(labels, "quality", F.lit(True) if usable is None else usable)
-    model = fit_ngrams(sampled_texts(documents, known, training_rows))
+    model = fit_ngrams(documents, labels, usable)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,9 +202,9 @@ def judge_quality(
     )
 
 
-def keep_by_rules(documents: DataFrame, labels: DataFrame, training_rows: int = 8_000, min_quality: float = 0.3) -> DataFrame:
+def keep_by_rules(documents: DataFrame, labels: DataFrame, min_quality: float = 0.3) -> DataFrame:
     """Documents that ``judge_quality`` keeps with its usual rules, with all their columns."""
-    model = fit_ngrams(sampled_texts(documents, mean_labels(labels, "quality", F.lit(True)), training_rows))
+    model = fit_ngrams(documents, labels)
 
     @F.arrow_udf("boolean")
     def kept(texts: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -210,6 +211,16 @@ def test_rule_counts_match_a_plain_recount(odd_documents, spark):
         assert r.kept == (len(words) >= 50 and 100 * len(again) <= 50 * len(words))
 
 
+def test_quality_rules_learn_from_every_label(spark):
+    """Of 8,400 labelled texts, made up for the test, the 400 bad ones have the ids with the highest hashes."""
+    rank = F.row_number().over(Window.orderBy(F.xxhash64("doc_id")))
+    rows = spark.range(8_400).withColumnRenamed("id", "doc_id").withColumn("quality", (rank <= 8_000).cast("int")).cache()
+    text = F.when(F.col("quality") == 1, "the river runs past old houses").otherwise("click here buy now zzz")
+    judged = judge_quality(rows.select("doc_id", text.alias("text")), rows).withColumnRenamed("quality", "score").join(rows, "doc_id")
+    low, high = (judged.where(F.col("quality") == q).agg(F.min("score"), F.max("score")).first() for q in (0, 1))
+    assert low[1] < 0.3 < 0.9 < high[0]
+
+
 def test_classifiers_on_held_out_labels(spark, medium):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     right = lambda found, label, answer: found.join(labels, "doc_id").where("held_out").agg(F.avg((F.col(answer).cast("int") == F.col(label)).cast("int"))).first()[0]
