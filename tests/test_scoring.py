@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from formcast.config import ModelConfig
 from formcast.functions.numeric import round_tenth
+from formcast.operators.baseline import add_baseline_zscores
 from formcast.plans.readiness import adjust_by_load, score_checkins
 from formcast.plans.load import load_series
 from helpers import checkins, efforts_by_day
@@ -176,3 +179,19 @@ def test_round_tenth_on_random_doubles(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.r for r in df.select(round_tenth(F.col("v")).alias("r")).collect()]
     assert got == [round(v, 1) for v in values]
+
+
+def test_baselines_of_any_length_without_frames_of_many_rows(spark):
+    rng = np.random.default_rng(5)
+    hours = [None if rng.random() < 0.2 else float(x) for x in rng.normal(7, 1, 90)]
+    rows = [(i // 45, dt.date(2026, 1, 1) + dt.timedelta(i), x) for i, x in enumerate(hours)]
+    for width in (9, 28):
+        found = add_baseline_zscores(spark.createDataFrame(rows, "athlete_id int, date date, sleep_hours double"), ModelConfig(baseline_rows=width))
+        # Each row looks at single earlier rows only, so a long baseline costs little more than a short one.
+        assert f"-{width}, -1" not in found._jdf.queryExecution().optimizedPlan().toString()
+        for i, r in enumerate(found.orderBy("date").collect()):
+            past = [x for x in hours[max(i - width, i // 45 * 45) : i] if x is not None]
+            if len(past) < 7 or hours[i] is None:
+                assert r.z_sleep_hours is None
+            else:
+                assert abs(r.z_sleep_hours - (hours[i] - np.mean(past)) / np.std(past, ddof=1)) < 1e-9
