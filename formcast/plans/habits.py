@@ -64,7 +64,8 @@ def word_signals(scored: DataFrame) -> DataFrame:
     per athlete first, so a word that nearly every note has stays spread out.
     """
     mean = F.avg("readiness").over(Window.partitionBy("athlete_id"))
-    gaps = scored.where("readiness IS NOT NULL").select("athlete_id", "note", (F.col("readiness") - mean).alias("gap"))
+    # Filtered by the gap, not by readiness: Spark would work out every score a second time to filter by it first.
+    gaps = scored.select("athlete_id", "note", (F.col("readiness") - mean).alias("gap")).where("gap IS NOT NULL")
     words = F.array_distinct(F.regexp_extract_all(_composed("note"), F.lit(WORD), F.lit(0)))
     each = gaps.where("note IS NOT NULL").select("athlete_id", "gap", F.explode(words).alias("word"))
     own = each.groupBy("word", "athlete_id").agg(F.count("*").alias("n"), F.sum("gap").alias("gap"))

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from formcast.plans.habits import effort_drift, retention, word_signals
+from formcast.plans.habits import effort_drift, note_signals, retention, word_signals
 
 
 def test_retention_counts_only_weeks_that_are_over(spark):
@@ -36,3 +36,8 @@ def test_drift_is_the_mean_distance_from_the_own_line(spark):
     found = effort_drift(spark.createDataFrame(rows, "athlete_id long, date date, rpe int, intensity double")).orderBy("athlete_id", "quarter").collect()
     assert [(r.n_sessions, r.mean_rpe) for r in found] == [(3, 5.0), (3, 7.0), (1, 3.0), (1, 5.0)]
     assert [r.drift for r in found] == [pytest.approx(-1), pytest.approx(1), None, None]
+
+
+def test_scores_are_worked_out_once_for_note_signals(spark, small):
+    # Rounding a score to a tenth takes one call of this function, which a filter by the score would repeat.
+    assert note_signals(spark, small)._jdf.queryExecution().optimizedPlan().toString().count("format_number") == 1
