@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from formcast.llm.statistics import surface_counts
 from formcast.llm.text import Block, Words, blocks, find_words
 from formcast.llm.training import mean_labels
-from formcast.llm.work import WorkFolder
+from formcast.llm.work import WorkFolder, split_by_keys
 
 WORD_BITS, CHAR_BITS = 9, 11
 WIDTH = (1 << WORD_BITS) + (1 << CHAR_BITS)
@@ -103,6 +103,16 @@ class NgramModel:
         return 1 / (1 + np.exp(-(self.margin(x) * self.slope + self.offset)))
 
 
+def _labelled_texts(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """Texts with their label. Most texts without one are left out before texts are shuffled.
+
+    Labels grow with the documents, so they are never broadcast.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("doc_id").cast("long")).alias("key"))
+    _, maybe = split_by_keys(texts, "key", known.select(F.xxhash64("doc_id").alias("key")))
+    return maybe.drop("key").join(known.hint("merge"), "doc_id")
+
+
 def _labelled_shares(documents: DataFrame, known: DataFrame) -> DataFrame:
     """N-gram shares of every labelled text, its label, and whether it is set apart for calibration."""
 
@@ -113,7 +123,7 @@ def _labelled_shares(documents: DataFrame, known: DataFrame) -> DataFrame:
                 rest = [batch.column(i).slice(block.first, len(block)) for i in (1, 2)]
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in shares], pa.binary()), *rest], names=["shares", "label", "apart"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(known, "doc_id")
+    texts = _labelled_texts(documents, known)
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     return texts.select("text", "label", apart.alias("apart")).mapInArrow(run, "shares binary, label double, apart boolean")
 

@@ -25,12 +25,13 @@ from formcast.llm.decontamination import BITS, _passages, common_subsequence, dr
 from formcast.llm.packing import pack_documents
 from formcast.llm.partenum import signatures
 from formcast.llm.quality_classifier import keep_good, score_quality
-from formcast.llm.quality_rules import judge_quality, keep_by_rules
+from formcast.llm.quality_rules import _labelled_shares, judge_quality, keep_by_rules
 from formcast.llm.sharding import place_cells, ring, shard_documents
 from formcast.llm.similar import _signature_links, one_per_group, similar_documents
 from formcast.llm.text import blocks, find_words
 from formcast.llm.tokens import PieceTokenizer
 from formcast.llm.toxicity import score_toxicity
+from formcast.llm.training import mean_labels
 from formcast.llm.url_filter import judge_urls
 from formcast.llm.warc import plain_text, warc_derivatives
 from formcast.llm.work import split_by_keys
@@ -221,6 +222,16 @@ def test_quality_rules_learn_from_every_label(spark):
     assert low[1] < 0.3 < 0.9 < high[0]
 
 
+def test_texts_without_a_label_are_not_shuffled(spark):
+    documents = spark.range(1_000).select(F.col("id").alias("doc_id"), F.lit("the river runs past old houses").alias("text"))
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in (3, 3, 500, 999, 1_000)] + [(None, 1, 0), (7, None, 0)], LABELS)
+    rows = _labelled_shares(documents, mean_labels(labels, "quality", F.lit(True)))
+    # The join is the same however few labels there are; what has none goes before it.
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "LeftSemi" in plan
+    assert sorted(r.label for r in rows.collect()) == [0.0, 1.0, 1.0]
+
+
 def test_classifiers_on_held_out_labels(spark, medium):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     right = lambda found, label, answer: found.join(labels, "doc_id").where("held_out").agg(F.avg((F.col(answer).cast("int") == F.col(label)).cast("int"))).first()[0]
