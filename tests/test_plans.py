@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from formcast.operators import series
 from formcast.plans import readiness, reports
 
 
@@ -20,6 +21,12 @@ def test_flagship_plan(spark, small):
     assert "SortMergeJoin" not in plan and "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_scores_and_loads_spread_over_tasks_meet_without_a_shuffle(spark, small, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 10)
+    # One shuffle of the check-ins by athlete, one of the activities by id and one by athlete.
+    assert _plan(readiness.readiness_with_load(spark, small)).count("Exchange hashpartitioning") == 3
+
+
 def test_prefill_pushes_the_day_into_the_scan(spark, small):
     plan = _plan(reports.checkin_prefill(spark, small, day=dt.date(2026, 3, 31)))
     assert "PushedFilters: [IsNotNull(date), EqualTo(date,2026-03-31)" in plan
